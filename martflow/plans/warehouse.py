@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from martflow.operators import demo_joins, keywords, routing, serving, summaries, trade, traffic
 from martflow.sources import changes as chg
 from martflow.sources import lines, logs
-from martflow.sources.tables import Tables, camel_columns, read_table
+from martflow.functions.joins import sized_broadcast
+from martflow.plans.staging import Layers, spread
 from martflow.session import run_dir
+from martflow.sources.tables import Tables, camel_columns, read_table
 
 # Fixed "now" for ages, and the day the dashboard reports look at.
 AS_OF = "2026-03-09"
@@ -25,68 +27,185 @@ DIM_SNAPSHOTS = ("user_info", "sku_info", "spu_info", "base_trademark", "base_ca
                  "base_province")
 
 
-# ---------------------------------------------------------------- logs
-def corrected_records(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.correct_new_flag(logs.log_records(Tables(spark, root).log_lines))
+class Run:
+    """One build over the tables under ``root``, with its shared layers staged once.
 
+    ``records`` (parsed, flag-corrected logs), ``changes`` (the change
+    envelope), ``routed`` (routed changes) and ``order_wide`` each feed
+    several branches of the bigger plans, so they are materialised on
+    first use; single-use layers stay lazy.
+    """
 
-def _pages(spark, root):
-    return traffic.page_records(corrected_records(spark, root))
+    def __init__(self, spark: SparkSession, root: str, stage_layers: bool = True):
+        self.spark = spark
+        self.root = root
+        self.t = Tables(spark, root)
+        self._layers = Layers(spark)
+        self._stage = stage_layers
+
+    def _layer(self, name, build):
+        return self._layers.get(name, build) if self._stage else build()
+
+    # logs
+    def raw_logs(self) -> DataFrame:
+        return spread(self.t.log_lines)
+
+    def parsed_records(self) -> DataFrame:
+        return logs.log_records(self.raw_logs()).drop("value")
+
+    def records(self) -> DataFrame:
+        return self._layer("records", lambda: traffic.correct_new_flag(self.parsed_records()))
+
+    def pages(self) -> DataFrame:
+        return traffic.page_records(self.records())
+
+    def tokens(self) -> DataFrame:
+        return keywords.keyword_tokens(keywords.search_events(self.pages()), self.t.segment_words)
+
+    # changes
+    def changes(self) -> DataFrame:
+        return self._layer("changes", lambda: chg.normalize_changes(spread(self.t.db_changes)))
+
+    def routed(self) -> DataFrame:
+        return self._layer("routed", lambda: routing.routed_changes(self.changes(),
+                                                                    self.t.table_process))
+
+    # trade
+    def orders_lines(self):
+        ch = self.changes().where(F.col("database") == "shopdb")
+        return trade.order_info(ch), trade.order_detail(ch)
+
+    def joined(self) -> DataFrame:
+        return trade.join_order_details(*self.orders_lines())
+
+    def payments(self) -> DataFrame:
+        return trade.payment_info(self.changes().where(F.col("database") == "shopdb"))
+
+    def order_wide(self) -> DataFrame:
+        return self._layer("order_wide", lambda: trade.order_wide(self.joined(), self.t.dims(),
+                                                                  AS_OF))
+
+    def payment_wide(self) -> DataFrame:
+        return trade.payment_wide(self.payments(), self.order_wide())
+
+    # summaries
+    def visitor_stats(self) -> DataFrame:
+        pages = self.pages()
+        extra = ("vc", "ch", "ar", "is_new")
+        visits = traffic.unique_visits(pages, extra=extra)
+        bounced = traffic.bounces(pages, extra=extra)
+        return summaries.visitor_stats(traffic.visitor_measures(pages, visits, bounced))
+
+    def keyword_stats(self) -> DataFrame:
+        return summaries.keyword_stats(self.tokens())
+
+    def province_stats(self) -> DataFrame:
+        return summaries.province_stats(self.order_wide())
+
+    def product_measures(self) -> DataFrame:
+        """All eight product measure sources as one union (one shuffle for the aggregate)."""
+        pages = self.pages()
+        sku_item = F.when(F.col("item").rlike("^-?[0-9]+$"), F.col("item").try_cast("bigint"))
+        clicks = (pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"))
+                  .withColumn("_sku", sku_item).where(F.col("_sku").isNotNull()))
+        clicks = summaries.product_measure_frame(clicks, "ts", "_sku", {"click_ct": F.lit(1)})
+        disp = (pages.select("ts", F.explode("displays").alias("_d"))
+                .select("ts", F.col("_d.item").alias("item"),
+                        F.col("_d.item_type").alias("item_type"))
+                .where(F.col("item_type") == "sku_id")
+                .withColumn("_sku", sku_item).where(F.col("_sku").isNotNull()))
+        displays = summaries.product_measure_frame(disp, "ts", "_sku", {"display_ct": F.lit(1)})
+        facts = self.routed().where((F.col("sink_type") == "kafka") & (F.col("type") == "insert"))
+
+        def fact(table, schema, measures, id_kind=None, oid=None):
+            df = (facts.where(F.col("table_name") == table)
+                  .select(F.from_json("data", schema).alias("_f")).select("_f.*"))
+            df = df.withColumn("_ms", F.unix_millis(F.try_to_timestamp(
+                "create_time", F.lit("yyyy-MM-dd HH:mm:ss"))))
+            df = df.where(F.col("_ms").isNotNull() & F.col("sku_id").isNotNull())
+            return summaries.product_measure_frame(df, "_ms", "sku_id", measures(), id_kind,
+                                                   F.col(oid) if oid else None)
+
+        favors = fact("favor_info", "sku_id bigint, create_time string",
+                      lambda: {"favor_ct": F.lit(1)})
+        carts = fact("cart_info", "sku_id bigint, create_time string", lambda: {"cart_ct": F.lit(1)})
+        comments = fact("comment_info", "sku_id bigint, appraise string, create_time string",
+                        lambda: {"comment_ct": F.lit(1),
+                                 "good_comment_ct": F.when(F.col("appraise") == "1201", 1)
+                                 .otherwise(0)})
+        refunds = fact("order_refund_info",
+                       "sku_id bigint, order_id bigint, refund_amount decimal(16,2), "
+                       "create_time string",
+                       lambda: {"refund_amount": F.col("refund_amount")}, "refund", "order_id")
+        wide = self.order_wide().withColumn("_ms", F.unix_millis(F.try_to_timestamp(
+            "create_time", F.lit("yyyy-MM-dd HH:mm:ss"))))
+        orders = summaries.product_measure_frame(
+            wide, "_ms", "sku_id", {"order_sku_num": "sku_num",
+                                    "order_amount": "split_total_amount"},
+            "order", F.col("order_id"))
+        pw = self.payment_wide().withColumn("_ms", F.unix_millis(F.try_to_timestamp(
+            "payment_create_time", F.lit("yyyy-MM-dd HH:mm:ss"))))
+        pays = summaries.product_measure_frame(pw, "_ms", "sku_id",
+                                               {"payment_amount": "split_total_amount"}, "paid",
+                                               F.col("order_id"))
+        out = clicks
+        for df in (displays, favors, carts, comments, refunds, orders, pays):
+            out = out.unionByName(df)
+        return out
+
+    def product_dim(self) -> DataFrame:
+        return trade.product_dim(self.t.sku_info, self.t.spu_info, self.t.base_trademark,
+                                 self.t.base_category3).withColumnRenamed("dim_sku_name", "sku_name")
+
+    def product_stats(self) -> DataFrame:
+        sums = summaries.product_window_sums(self.product_measures())
+        return summaries.with_product_attributes(sums, sized_broadcast(self.product_dim(), 500_000))
 
 
+# ---------------------------------------------------------------- logs
 def land_raw_logs(spark, root):
     return logs.land_raw_logs(Tables(spark, root).log_lines)
 
 
 def quarantine_bad_logs(spark, root):
-    return logs.quarantine_bad_logs(Tables(spark, root).log_lines)
+    return logs.quarantine_bad_logs(spread(Tables(spark, root).log_lines))
 
 
 def new_flag_correction(spark, root):
-    return traffic.new_flag_rows(corrected_records(spark, root))
+    return traffic.new_flag_rows(Run(spark, root, stage_layers=False).records())
 
 
 def split_logs(spark, root):
-    return traffic.split_logs(corrected_records(spark, root))
+    return traffic.split_logs(Run(spark, root).records())
 
 
 def unique_visits(spark, root):
-    return traffic.unique_visits(_pages(spark, root))
+    return traffic.unique_visits(Run(spark, root, stage_layers=False).pages())
 
 
 def bounces(spark, root):
-    return traffic.bounces(_pages(spark, root))
+    return traffic.bounces(Run(spark, root, stage_layers=False).pages())
 
 
 def late_arrivals(spark, root):
-    return traffic.late_arrivals(logs.log_records(Tables(spark, root).log_lines))
+    return traffic.late_arrivals(Run(spark, root).parsed_records())
 
 
 def visitor_stats(spark, root):
-    pages = _pages(spark, root)
-    extra = ("vc", "ch", "ar", "is_new")
-    visits = traffic.unique_visits(pages, extra=extra)
-    bounced = traffic.bounces(pages, extra=extra)
-    return summaries.visitor_stats(traffic.visitor_measures(pages, visits, bounced))
-
-
-def _tokens(spark, root):
-    t = Tables(spark, root)
-    pages = traffic.page_records(logs.log_records(t.log_lines))
-    return keywords.keyword_tokens(keywords.search_events(pages), t.segment_words)
+    return Run(spark, root).visitor_stats()
 
 
 def search_keywords(spark, root):
-    return keywords.search_keywords(_tokens(spark, root))
+    return keywords.search_keywords(Run(spark, root, stage_layers=False).tokens())
 
 
 def keyword_stats(spark, root):
-    return summaries.keyword_stats(_tokens(spark, root))
+    return Run(spark, root, stage_layers=False).keyword_stats()
 
 
 # ---------------------------------------------------------------- changes
 def _changes(spark, root):
-    return chg.normalize_changes(Tables(spark, root).db_changes)
+    return Run(spark, root, stage_layers=False).changes()
 
 
 def capture_changes(spark, root):
@@ -94,7 +213,7 @@ def capture_changes(spark, root):
 
 
 def quarantine_bad_changes(spark, root):
-    return chg.quarantine_bad_changes(Tables(spark, root).db_changes)
+    return chg.quarantine_bad_changes(spread(Tables(spark, root).db_changes))
 
 
 def current_routing_rules(spark, root):
@@ -189,42 +308,31 @@ def bean_full_join(spark, root):
 
 
 # ---------------------------------------------------------------- trade
-def _orders_lines(spark, root):
-    ch = _changes(spark, root).where(F.col("database") == "shopdb")
-    return trade.order_info(ch), trade.order_detail(ch)
-
-
-def _joined(spark, root):
-    return trade.join_order_details(*_orders_lines(spark, root))
-
-
 def order_lines_joined(spark, root):
-    return trade.order_lines_joined(_joined(spark, root))
+    return trade.order_lines_joined(Run(spark, root, stage_layers=False).joined())
 
 
 def unmatched_order_lines(spark, root):
-    return trade.unmatched_order_lines(*_orders_lines(spark, root))
+    return trade.unmatched_order_lines(*Run(spark, root).orders_lines())
 
 
 def order_wide(spark, root):
-    return trade.order_wide(_joined(spark, root), Tables(spark, root).dims(), AS_OF)
+    return Run(spark, root, stage_layers=False).order_wide()
 
 
 def dimension_misses(spark, root):
-    return trade.dimension_misses(_joined(spark, root), Tables(spark, root).dims(), AS_OF)
-
-
-def _payments(spark, root):
-    return trade.payment_info(_changes(spark, root).where(F.col("database") == "shopdb"))
+    r = Run(spark, root, stage_layers=False)
+    return trade.dimension_misses(r.joined(), r.t.dims(), AS_OF)
 
 
 def payment_wide(spark, root):
-    return trade.payment_wide(_payments(spark, root), order_wide(spark, root))
+    return Run(spark, root).payment_wide()
 
 
 def unmatched_payments(spark, root):
-    orders, _ = _orders_lines(spark, root)
-    return trade.unmatched_payments(_payments(spark, root), orders)
+    r = Run(spark, root)
+    orders, _ = r.orders_lines()
+    return trade.unmatched_payments(r.payments(), orders)
 
 
 def merge_partial_order_wide(spark, root):
@@ -233,7 +341,7 @@ def merge_partial_order_wide(spark, root):
     The first half keeps the amounts and ids, the second the descriptive
     columns; merging must give back the original wide rows.
     """
-    wide = order_wide(spark, root)
+    wide = Run(spark, root).order_wide()
     a = wide
     for c in trade.MERGE_FILL_COLUMNS:
         if c != "order_id":
@@ -243,68 +351,11 @@ def merge_partial_order_wide(spark, root):
 
 
 def province_stats(spark, root):
-    return summaries.province_stats(order_wide(spark, root))
-
-
-def _routed_facts(spark, root, table):
-    t = Tables(spark, root)
-    r = routing.routed_changes(_changes(spark, root), t.table_process)
-    return r.where((F.col("sink_type") == "kafka") & (F.col("table_name") == table) &
-                   (F.col("type") == "insert"))
-
-
-def product_measures(spark, root) -> DataFrame:
-    """All eight product measure sources as one union (one shuffle for the aggregate)."""
-    pages = _pages(spark, root)
-    sku_item = F.when(F.col("item").rlike("^-?[0-9]+$"), F.col("item").try_cast("bigint"))
-    clicks = pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"))
-    clicks = summaries.product_measure_frame(clicks.withColumn("_sku", sku_item).where(
-        F.col("_sku").isNotNull()), "ts", "_sku", {"click_ct": F.lit(1)})
-    disp = (pages.select("ts", F.explode("displays").alias("_d"))
-            .select("ts", F.col("_d.item").alias("item"), F.col("_d.item_type").alias("item_type"))
-            .where(F.col("item_type") == "sku_id")
-            .withColumn("_sku", sku_item).where(F.col("_sku").isNotNull()))
-    displays = summaries.product_measure_frame(disp, "ts", "_sku", {"display_ct": F.lit(1)})
-
-    def fact(table, schema, measures, id_kind=None, oid=None):
-        df = _routed_facts(spark, root, table).select(
-            F.from_json("data", schema).alias("_f")).select("_f.*")
-        df = df.withColumn("_ms", F.unix_millis(F.try_to_timestamp("create_time",
-                                                                   F.lit("yyyy-MM-dd HH:mm:ss"))))
-        df = df.where(F.col("_ms").isNotNull() & F.col("sku_id").isNotNull())
-        return summaries.product_measure_frame(df, "_ms", "sku_id", measures(), id_kind,
-                                               F.col(oid) if oid else None)
-
-    favors = fact("favor_info", "sku_id bigint, create_time string", lambda: {"favor_ct": F.lit(1)})
-    carts = fact("cart_info", "sku_id bigint, create_time string", lambda: {"cart_ct": F.lit(1)})
-    comments = fact("comment_info", "sku_id bigint, appraise string, create_time string",
-                    lambda: {"comment_ct": F.lit(1),
-                             "good_comment_ct": F.when(F.col("appraise") == "1201", 1).otherwise(0)})
-    refunds = fact("order_refund_info",
-                   "sku_id bigint, order_id bigint, refund_amount decimal(16,2), create_time string",
-                   lambda: {"refund_amount": F.col("refund_amount")}, "refund", "order_id")
-    wide = order_wide(spark, root).withColumn(
-        "_ms", F.unix_millis(F.try_to_timestamp("create_time", F.lit("yyyy-MM-dd HH:mm:ss"))))
-    orders = summaries.product_measure_frame(
-        wide, "_ms", "sku_id", {"order_sku_num": "sku_num", "order_amount": "split_total_amount"},
-        "order", F.col("order_id"))
-    pw = payment_wide(spark, root).withColumn(
-        "_ms", F.unix_millis(F.try_to_timestamp("payment_create_time", F.lit("yyyy-MM-dd HH:mm:ss"))))
-    pays = summaries.product_measure_frame(pw, "_ms", "sku_id",
-                                           {"payment_amount": "split_total_amount"}, "paid",
-                                           F.col("order_id"))
-    out = clicks
-    for df in (displays, favors, carts, comments, refunds, orders, pays):
-        out = out.unionByName(df)
-    return out
+    return Run(spark, root, stage_layers=False).province_stats()
 
 
 def product_stats(spark, root):
-    t = Tables(spark, root)
-    sums = summaries.product_window_sums(product_measures(spark, root))
-    dim = trade.product_dim(t.sku_info, t.spu_info, t.base_trademark, t.base_category3) \
-        .withColumnRenamed("dim_sku_name", "sku_name")
-    return summaries.with_product_attributes(sums, trade.sized_broadcast(dim, 500_000))
+    return Run(spark, root).product_stats()
 
 
 # ---------------------------------------------------------------- serving
@@ -352,8 +403,7 @@ def top_keywords(spark, root):
     return serving.top_keywords(keyword_stats(spark, root), REPORT_DAY)
 
 
-SUMMARIES = {"visitor_stats": visitor_stats, "product_stats": product_stats,
-             "province_stats": province_stats, "keyword_stats": keyword_stats}
+SUMMARIES = ("visitor_stats", "product_stats", "province_stats", "keyword_stats")
 
 
 def summary_backfill(spark, root, out: str | None = None):
@@ -361,10 +411,11 @@ def summary_backfill(spark, root, out: str | None = None):
     shared folder), partitioned by day, and count rows written per table and day."""
     from martflow.sources.sinks import write_stats
     out = out or run_dir(spark, "summaries")
+    run = Run(spark, root)
     counts = None
-    for name, build in SUMMARIES.items():
+    for name in SUMMARIES:
         path = f"{out}/{name}"
-        write_stats(build(spark, root), path)
+        write_stats(getattr(run, name)(), path)
         c = (spark.read.parquet(path).groupBy("dt").count()
              .select(F.lit(name).alias("table_name"), "dt", F.col("count").alias("row_count")))
         counts = c if counts is None else counts.unionByName(c)

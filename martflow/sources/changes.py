@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.json import is_json_object
+from martflow.functions.rows import where_here
 
 ENVELOPE_SCHEMA = "before string, after string, op string, ts_ms bigint"
 ENVELOPE_COLUMNS = ["change_id", "ts", "database", "table_name", "type", "before", "after"]
@@ -37,7 +38,7 @@ def normalize_changes(raw: DataFrame, dedupe: bool = True, read_as_insert: bool
     for k, v in OP_TYPES.items():
         if k != "r":
             types = types.when(op == k, F.lit(v))
-    return (df.where(is_json_object("value"))
+    return (where_here(df, is_json_object("value"))
             .withColumn("_e", j)
             .select("change_id", "ts",
                     F.try_element_at(parts, F.lit(2)).alias("database"),
@@ -54,8 +55,7 @@ def capture_changes(raw: DataFrame) -> DataFrame:
 
 def quarantine_bad_changes(raw: DataFrame) -> DataFrame:
     """Records whose payload is present but not a JSON object; tombstones are normal."""
-    return (distinct_changes(raw)
-            .where(F.col("value").isNotNull() & ~is_json_object("value"))
+    return (where_here(distinct_changes(raw), F.col("value").isNotNull() & ~is_json_object("value"))
             .select("change_id", "topic", "value"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.json import is_json_object
+from martflow.functions.rows import where_here
 
 # The fields the jobs read; unknown fields stay in the raw text.
 LOG_SCHEMA = (
@@ -24,8 +25,9 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
 
     Reasons, in order: 'unparseable' (not a JSON object), 'no_mid', 'no_ts'.
     """
-    j = F.from_json(F.col("value"), LOG_SCHEMA)
-    parsed = raw.withColumn("_obj", is_json_object("value")).withColumn("r", j)
+    # from_json keeps fields read before a syntax error, so the object test is separate.
+    parsed = (raw.withColumn("r", F.from_json(F.col("value"), LOG_SCHEMA))
+              .withColumn("_obj", is_json_object("value")))
     reason = (F.when(~F.col("_obj"), F.lit("unparseable"))
               .when(F.col("r.common.mid").isNull(), F.lit("no_mid"))
               .when(F.col("r.ts").isNull(), F.lit("no_ts")))
@@ -38,7 +40,7 @@ def log_records(raw: DataFrame) -> DataFrame:
     ``is_start`` marks start records; every other record is a page record,
     an entry when ``last_page_id`` is null (an empty string is not).
     """
-    p = parse_log_lines(raw).where(F.col("reason").isNull())
+    p = where_here(parse_log_lines(raw), F.col("reason").isNull())
     return p.select(
         "log_id", "arrived_at", "value",
         F.col("r.common.mid").alias("mid"),
@@ -59,7 +61,7 @@ def log_records(raw: DataFrame) -> DataFrame:
 
 def quarantine_bad_logs(raw: DataFrame) -> DataFrame:
     """Raw lines that cannot become records, with the reason, unchanged."""
-    return (parse_log_lines(raw).where(F.col("reason").isNotNull())
+    return (where_here(parse_log_lines(raw), F.col("reason").isNotNull())
             .select("log_id", "reason", "value"))
 
 
