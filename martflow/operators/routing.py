@@ -12,7 +12,7 @@ from martflow.sources.changes import drop_deletes
 ROUTED_SINKS = ("kafka", "hbase")
 RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns",
                 "sink_pk", "sink_extend"]
-_FAR = F.lit("9999-12-31 00:00:00").cast("timestamp")
+FAR_FUTURE = "9999-12-31 00:00:00"
 
 
 def current_rules(rules: DataFrame, honor_deletes: bool = True) -> DataFrame:
@@ -37,7 +37,7 @@ def rule_versions(rules: DataFrame) -> DataFrame:
     finds at most one version.  A deleting row is a version with no sink.
     """
     w = Window.partitionBy("source_table", "operate_type").orderBy("ts", "rule_seq")
-    return (rules.withColumn("valid_to", F.coalesce(F.lead("ts").over(w), _FAR))
+    return (rules.withColumn("valid_to", F.coalesce(F.lead("ts").over(w), F.lit(FAR_FUTURE).cast("timestamp")))
             .withColumn("valid_from", F.col("ts"))
             .withColumn("sink_pk", F.coalesce("sink_pk", F.lit("id")))
             .select("source_table", "operate_type", "op", "sink_type", "sink_table", "sink_columns",
