@@ -124,6 +124,12 @@ def _top_by(product_stats: DataFrame, day: str, keys: list[str], limit: int,
     return _ranked(g, [F.col("order_amount").desc(), *[F.col(k).asc() for k in keys]], limit)
 
 
+def top_by_amount(stats: DataFrame, day: str, keys: list[str], limit: int = 10,
+                  positive_only: bool = True) -> DataFrame:
+    """Generic ranking of one day's ``order_amount`` by ``keys`` (ties by key, ascending)."""
+    return _top_by(stats, day, keys, limit, positive_only).select("rank", *keys, "order_amount")
+
+
 def top_trademarks(product_stats: DataFrame, day: str, limit: int = 10) -> DataFrame:
     return _top_by(product_stats, day, ["tm_id", "tm_name"], limit).select(
         "rank", "tm_id", "tm_name", "order_amount")

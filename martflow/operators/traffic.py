@@ -128,7 +128,7 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
 
     ``visits`` and ``bounced`` must carry vc, ch, ar and is_new of their record.
     """
-    keys = ["vc", "ch", "ar", "is_new", "ts"]
+    keys = ["vc", "ch", "ar", "is_new", "ts"] + (["et"] if "et" in pages.columns else [])
     zero = F.lit(0).cast("long")
     pv = pages.select(*keys, zero.alias("uv"), F.lit(1).cast("long").alias("pv"),
                       F.col("is_entry").cast("long").alias("sv"), zero.alias("uj"),
