@@ -151,13 +151,19 @@ def _typed(raw_changes: DataFrame, table: str, schema: str) -> DataFrame:
 
 def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, dims: dict, as_of: str, out: str,
                    checkpoint: str, delay: str = "0 seconds", trigger=None):
-    """Orders and lines as two watermarked streams, an interval join, then static lookups."""
+    """Orders and lines as two watermarked streams, an interval join, then static lookups.
+
+    A redelivered change (same change_id) arrives next to its original, so
+    it is dropped within the watermark delay before it can join twice.
+    """
     o = (_typed(raw_orders, "order_info", trade.ORDER_SCHEMA)
          .withColumn("order_et", parse_text_time("create_time"))
-         .where(F.col("order_et").isNotNull()).withWatermark("order_et", delay))
+         .where(F.col("order_et").isNotNull()).withWatermark("order_et", delay)
+         .dropDuplicatesWithinWatermark(["change_id"]))
     line = (_typed(raw_lines, "order_detail", trade.DETAIL_SCHEMA)
             .withColumn("line_et", parse_text_time("create_time"))
-            .where(F.col("line_et").isNotNull()).withWatermark("line_et", delay))
+            .where(F.col("line_et").isNotNull()).withWatermark("line_et", delay)
+            .dropDuplicatesWithinWatermark(["change_id"]))
     os_ = o.select(F.col("id").alias("o_id"), "user_id", "province_id", "order_status", "total_amount",
                    "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount",
                    "feight_fee", "create_time", "order_et")
@@ -177,7 +183,7 @@ def payment_wide_job(raw_payments: DataFrame, wide: DataFrame, out: str, checkpo
     """Payments and the order-wide stream, joined on order id with order time in range."""
     p = trade.payment_info(chg.normalize_changes(raw_payments, dedupe=False)
                            .where(F.col("database") == "shopdb"))
-    p = p.withWatermark("pay_time", delay)
+    p = p.withWatermark("pay_time", delay).dropDuplicatesWithinWatermark(["change_id"])
     ps = p.select(F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"),
                   F.col("user_id").alias("pay_user_id"), F.col("total_amount").alias("pay_total_amount"),
                   "subject", "payment_type", format_text_time("pay_time").alias("payment_create_time"),
