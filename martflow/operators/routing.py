@@ -99,8 +99,26 @@ def dimension_ddl(rules: DataFrame) -> DataFrame:
 
 def dimension_schema(ddl_row) -> str:
     """DDL text of an all-text dimension table for one ``dimension_ddl`` row."""
-    cols = ", ".join(f"`{c}` STRING" for c in ddl_row["columns"])
-    return cols
+    return ", ".join(f"`{c}` STRING" for c in ddl_row["columns"])
+
+
+def ensure_dimension_tables(ddl: DataFrame, root: str) -> list[str]:
+    """Create each declared dimension table that does not exist yet; never alter one.
+
+    Tables are empty all-text Parquet folders under ``root``, written with
+    ``mode('ignore')`` so an existing table is left as it is.  The primary
+    key and extra options are kept as table metadata.  The DDL rows are a
+    handful of configuration rows, read on the driver.
+    """
+    spark = ddl.sparkSession
+    made = []
+    for row in ddl.collect():
+        schema = dimension_schema(row)
+        empty = spark.createDataFrame([], schema)
+        (empty.write.mode("ignore").option("pk", row["pk"]).option("extend", row["extend"])
+         .parquet(f"{root.rstrip('/')}/{row['sink_table']}"))
+        made.append(row["sink_table"])
+    return made
 
 
 def snapshot_cells(sink_table: str, snapshot: DataFrame, columns: list[str]) -> DataFrame:

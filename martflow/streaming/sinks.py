@@ -39,3 +39,9 @@ def start(df: DataFrame, name: str, sink, checkpoint: str, trigger: dict | None
          .option("checkpointLocation", checkpoint).foreachBatch(sink))
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
+
+
+def tap(df: DataFrame, label: str, checkpoint: str):
+    """Print a stream's rows to the console under ``label`` (for watching a job)."""
+    return (df.writeStream.format("console").queryName(label).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).start())

@@ -126,3 +126,14 @@ def test_change_feed_startup_modes(spark):
     assert sorted((r.change_id, r.is_snapshot) for r in init) == [(1, True), (2, False)]
     latest = chg.change_feed(env, ["shopdb"], ["order_info"], "latest").collect()
     assert [r.change_id for r in latest] == [2]
+
+
+def test_dimension_tables_are_created_once(spark, tmp_path):
+    rules = _rules(spark, [(1, "r", T_RULE, "a", "insert", "hbase", "dim_a", "id,x", None, " SALT")])
+    ddl = routing.dimension_ddl(rules)
+    root = str(tmp_path / "dims")
+    assert routing.ensure_dimension_tables(ddl, root) == ["dim_a"]
+    spark.createDataFrame([("1", "v")], "id string, x string").write.mode("overwrite").parquet(f"{root}/dim_a")
+    routing.ensure_dimension_tables(ddl, root)
+    t = spark.read.parquet(f"{root}/dim_a")
+    assert t.columns == ["id", "x"] and t.count() == 1
