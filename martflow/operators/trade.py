@@ -151,13 +151,19 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     return facts.join(d, key, how)
 
 
-def order_wide(joined: DataFrame, dims: dict[str, DataFrame], as_of: str) -> DataFrame:
-    """The 35-column order-line wide table: joined lines plus six inner lookups."""
+def order_wide(joined: DataFrame, dims: dict[str, DataFrame], as_of: str,
+               products: DataFrame | None = None) -> DataFrame:
+    """The 35-column order-line wide table: joined lines plus six inner lookups.
+
+    ``products`` may pass an already built (and size-checked) ``product_dim``.
+    """
     w = lookup(joined, user_dim(dims["user_info"], as_of), "user_id", broadcast_rows=200_000)
     w = lookup(w, province_dim(dims["base_province"]), "province_id", broadcast_rows=100_000)
-    w = lookup(w, product_dim(dims["sku_info"], dims["spu_info"], dims["base_trademark"],
-                              dims["base_category3"]).drop("dim_sku_name", "sku_price"),
-               "sku_id", broadcast_rows=500_000)
+    if products is None:
+        products = sized_broadcast(product_dim(dims["sku_info"], dims["spu_info"],
+                                               dims["base_trademark"], dims["base_category3"]),
+                                   500_000)
+    w = lookup(w, products.drop("dim_sku_name", "sku_price"), "sku_id")
     ct = parse_text_time("create_time")
     w = (w.withColumn("split_feight_fee", F.lit(None).cast(MONEY))
          .withColumn("expire_time", F.lit(None).cast("string"))

@@ -82,8 +82,16 @@ class Run:
         return trade.payment_info(self.changes().where(F.col("database") == "shopdb"))
 
     def order_wide(self) -> DataFrame:
-        return self._layer("order_wide", lambda: trade.order_wide(self.joined(), self.t.dims(),
-                                                                  AS_OF))
+        return self._layer("order_wide", lambda: trade.order_wide(
+            self.joined(), self.t.dims(), AS_OF, products=self._products()))
+
+    def _products(self) -> DataFrame:
+        """SKU with SPU, brand and category, built and size-checked once per run."""
+        if not hasattr(self, "_product_dim"):
+            dim = trade.product_dim(self.t.sku_info, self.t.spu_info, self.t.base_trademark,
+                                    self.t.base_category3)
+            self._product_dim = sized_broadcast(dim, 500_000)
+        return self._product_dim
 
     def payment_wide(self) -> DataFrame:
         return trade.payment_wide(self.payments(), self.order_wide())
@@ -154,12 +162,11 @@ class Run:
         return out
 
     def product_dim(self) -> DataFrame:
-        return trade.product_dim(self.t.sku_info, self.t.spu_info, self.t.base_trademark,
-                                 self.t.base_category3).withColumnRenamed("dim_sku_name", "sku_name")
+        return self._products().withColumnRenamed("dim_sku_name", "sku_name")
 
     def product_stats(self) -> DataFrame:
         sums = summaries.product_window_sums(self.product_measures())
-        return summaries.with_product_attributes(sums, sized_broadcast(self.product_dim(), 500_000))
+        return summaries.with_product_attributes(sums, self.product_dim())
 
 
 # ---------------------------------------------------------------- logs
