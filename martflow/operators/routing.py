@@ -152,15 +152,13 @@ def upsert_dimension(start_cells: DataFrame, routed: DataFrame, ddl: DataFrame)
     cells rank below every change.  Deletes never reach dimensions.
     """
     cols = ddl.select("sink_table", F.explode("columns").alias("column_name"))
-    changed = (routed.where(F.col("sink_type") == "hbase")
-               .select("sink_table", "ts", "change_id", F.explode(as_variant_map("data"))
-                       .alias("column_name", "_v"))
-               .where(~F.is_variant_null("_v")))
-    ids = (routed.where(F.col("sink_type") == "hbase")
-           .select("change_id", variant_text(F.try_element_at(as_variant_map("data"), F.lit("id")))
-                   .alias("id")))
-    changed = (changed.join(ids, "change_id").where(F.col("id").isNotNull())
-               .join(F.broadcast(cols), ["sink_table", "column_name"], "left_semi")
+    hb = (routed.where(F.col("sink_type") == "hbase")
+          .select("sink_table", "ts", "change_id", as_variant_map("data").alias("_m")))
+    changed = (hb.select("sink_table", "ts", "change_id",
+                         variant_text(F.try_element_at("_m", F.lit("id"))).alias("id"),
+                         F.explode("_m").alias("column_name", "_v"))
+               .where(~F.is_variant_null("_v") & F.col("id").isNotNull())
+               .join(sized_broadcast(cols, 100_000), ["sink_table", "column_name"], "left_semi")
                .select("sink_table", "id", "column_name", variant_text(F.col("_v")).alias("value"),
                        _order_key(1, F.col("ts"), F.col("change_id"))))
     start = start_cells.select("sink_table", "id", "column_name", "value", _order_key(0))
