@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,7 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and sc.master.startswith("local"):
+        # One machine: a fresh local folder is reachable by every executor thread.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
