@@ -164,8 +164,16 @@ class Run:
     def product_dim(self) -> DataFrame:
         return self._products().withColumnRenamed("dim_sku_name", "sku_name")
 
-    def product_stats(self) -> DataFrame:
-        sums = summaries.product_window_sums(self.product_measures())
+    def product_stats(self, day: str | None = None) -> DataFrame:
+        """Product summary; with ``day``, only that UTC day's windows.
+
+        Ten-second windows never cross midnight, so keeping the day's
+        measures before the aggregate gives exactly the day's summary rows.
+        """
+        m = self.product_measures()
+        if day:
+            m = m.where(F.to_date(F.timestamp_millis("ts")) == F.to_date(F.lit(day)))
+        sums = summaries.product_window_sums(m)
         return summaries.with_product_attributes(sums, self.product_dim())
 
 
@@ -367,7 +375,7 @@ def product_stats(spark, root):
 
 # ---------------------------------------------------------------- serving
 def daily_gmv(spark, root):
-    return serving.gmv(product_stats(spark, root), REPORT_DAY)
+    return serving.gmv(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
 
 
 def province_sales(spark, root):
@@ -391,19 +399,19 @@ def hourly_series(spark, root):
 
 
 def top_trademarks(spark, root):
-    return serving.top_trademarks(product_stats(spark, root), REPORT_DAY)
+    return serving.top_trademarks(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
 
 
 def top_categories(spark, root):
-    return serving.top_categories(product_stats(spark, root), REPORT_DAY)
+    return serving.top_categories(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
 
 
 def top_spus(spark, root):
-    return serving.top_spus(product_stats(spark, root), REPORT_DAY)
+    return serving.top_spus(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
 
 
 def top_trademark_names(spark, root):
-    return serving.top_trademark_names(product_stats(spark, root), REPORT_DAY)
+    return serving.top_trademark_names(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
 
 
 def top_keywords(spark, root):
