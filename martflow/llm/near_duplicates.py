@@ -32,7 +32,7 @@ from martflow.plans.staging import stage
 
 WORDS = 5
 COORDINATES = 256
-BANDS = 32
+BANDS, ROWS = 36, 7
 #: Estimates this far from the threshold, four standard deviations, need no exact check.
 MARGIN = 0.1
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -120,7 +120,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             found = sketch(part["text"].to_pylist())
-            bands = _joined_hash(found.reshape(len(found), BANDS, -1) + np.arange(BANDS, dtype=np.uint64)[None, :, None])
+            bands = _joined_hash(found[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS) + np.arange(BANDS, dtype=np.uint64)[None, :, None])
             short = (mix(found) & np.uint64(0xFFFF)).astype("<u2")
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(_joined_hash(found)), pa.array(list(bands), pa.list_(pa.int64())), pa.array([s.tobytes() for s in short], pa.binary())],
                                              ["doc_id", "text_key", "node", "bands", "signature"])
