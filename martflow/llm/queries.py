@@ -91,5 +91,5 @@ def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFra
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL may be used, and the site rule that says so."""
-    found = url_rules.judge_urls(read_table(spark, sf_dir, "pages"), [*SITE_RULES, *url_rules.UNWANTED_HOSTS])
+    found = url_rules.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), [*SITE_RULES, *url_rules.UNWANTED_HOSTS])
     return found.select("row.page_id", "host", "path", "rule", "verdict")

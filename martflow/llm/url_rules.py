@@ -15,6 +15,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.plans.staging import stage
+
 _SPLIT = "[^0-9A-Za-z]+"
 
 
@@ -74,6 +76,8 @@ def file_rules(urls: DataFrame, rules: list[UrlRule], target: str = "target") ->
 def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", default: str = "allow") -> DataFrame:
     """``row, host, path, rule, verdict`` of each row; ``row`` holds the columns of ``pages``.
 
+    The columns are shuffled once, so leave out those that aren't needed.
+
     ``rule`` is the ranked rule that decided, else null.  Without one the first
     hint by name decides, else ``default``.  A null URL, or one without ``://``,
     has an empty host and path, which fit no site rule.
@@ -81,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", default
     host, path = host_and_path(pages[url])
     rows = pages.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("target", F.concat("host", "path"))
-    filed = file_rules(rows, rules)
+    filed = stage(pages.sparkSession, file_rules(rows, rules), "filed-rules")  # its size is known then, so a small table goes to all tasks
     tokens = F.array_distinct(F.concat(F.split("target", _SPLIT), F.array(F.lit(""))))
     found = rows.withColumn("token", F.explode(tokens)).join(filed, "token", "left")
     fits = F.expr("pattern is not null and target rlike pattern")
