@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import keep_rows, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, whole_texts
 from martflow.plans.staging import stage
 
 BLANK = b" \t\n\v\f\r"
@@ -92,8 +92,7 @@ def find_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = stage(spark, rows.groupBy("mark", "length").count().where("count > 1 and length > 0").select("mark", "length"), "repeated-fingerprints")
     if not groups.isEmpty():
         members = stage(spark, rows.join(groups, ["mark", "length"]).select("doc_id", "text_key", "mark", "length").distinct(), "repeated-texts")
-        members = members.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "mark", "length")
-        repeated = texts.join(members, (texts["text_key"] == members["key"]) & texts["doc_id"].eqNullSafe(members["id"])).select("mark", "length", "text")
+        repeated = join_texts(texts, members).select("mark", "length", "text")
         parts = repeated.mapInArrow(_pieces, "mark long, length long, at long, part binary")
         differ = parts.groupBy("mark", "length", "at").agg((F.min("part") != F.max("part")).alias("differ")).where("differ")
         differ = stage(spark, differ.select("mark", "length").distinct().withColumn("differ", F.lit(True)), "unequal-texts")

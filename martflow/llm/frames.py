@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,31 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def join_texts(texts: DataFrame, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """Join ``doc_id, text, text_key`` with the rows of ``wanted`` that name a text by ``doc_id`` and ``text_key``.
+
+    A bitmap of the wanted keys, of ``2**bits`` bits at most, first sorts out
+    nearly all other texts where they are read, so these aren't shuffled.
+    """
+    spot = F.pmod("text_key", F.lit(1 << bits))
+    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(text_key, {1 << bits}) & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    place, held = words["word"].to_numpy(np.int64), words["bits"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(place)
+    place, held = np.append(place[order], 1 << bits), np.append(held[order], np.uint64(0))
+
+    @F.pandas_udf("boolean")
+    def maybe(keys):
+        import pandas as pd
+
+        spots = keys.to_numpy(np.int64) & ((1 << bits) - 1)
+        at = np.searchsorted(place, spots >> 6)
+        return pd.Series((place[at] == spots >> 6) & ((held[at] >> (spots & 63).astype(np.uint64)) & np.uint64(1) == 1))
+
+    named = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
+    found = texts.where(maybe("text_key"))
+    return found.join(named, (found["text_key"] == named["wanted_key"]) & found["doc_id"].eqNullSafe(named["wanted_id"])).drop("wanted_id", "wanted_key")
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, whose ``(doc_id, text_key)`` is in ``kept``, each pair once.
 

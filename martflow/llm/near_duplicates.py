@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import keep_rows, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, whole_texts
 from martflow.llm.kernels import mix, offsets, packed, shingle_hashes, within, word_hashes
 from martflow.plans.staging import stage
 
@@ -144,8 +144,7 @@ def _settle(close: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
     close = stage(spark, close.select("node", "leader").distinct(), "close-pairs")
     needed = close.select("node").union(close.select("leader")).distinct()
     where = stage(spark, sketches.join(needed, "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("at")).select("node", "at.*"), "close-texts")
-    where = where.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    found = texts.join(where, (texts["text_key"] == where["key"]) & texts["doc_id"].eqNullSafe(where["id"])).select("node", "text")
+    found = join_texts(texts, where).select("node", "text")
     sets = stage(spark, found.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), "close-shingles")
     pairs = close.join(sets.withColumnRenamed("shingles", "a"), "node").join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader")
     shared = F.size(F.array_intersect("a", "b"))
