@@ -8,11 +8,13 @@ each coordinate, the earliest dart that hits the text's strips, so two texts agr
 in a coordinate with a probability of their weighted Jaccard similarity.  Only as
 many darts are drawn as fill the coordinates, however long the text.
 
-Signatures are cut into bands.  Texts that share a band are compared with one
-text of that bucket, which differs from band to band; those it doesn't resemble
-are compared with another one, until none is left.  So no bucket yields all its
-pairs, and none is cut off.  Links near the threshold are settled by the exact
-similarity of the shingle sets.
+Signatures are cut into bands, and texts that share a band meet in a bucket.  In
+a large bucket the texts are first compared with one of them, which takes out
+those like it.  What is left is compared in blocks of bounded size, each pair in
+some block, and a block yields no more than a tree of its strongest links: it
+joins the same texts as all links would.  So no bucket is cut off and none yields
+all its pairs.  Links near the threshold are settled by the exact similarity of
+the shingle sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,10 @@ COORDINATES = 256
 BANDS, ROWS = 36, 7
 #: Estimates this far from the threshold, four standard deviations, need no exact check.
 MARGIN = 0.1
+#: Texts in a block; two blocks are compared at a time.
+BLOCK = 128
+#: How often a large bucket gives up those like one of its texts before it is cut into blocks.
+LEADERS = 4
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _CELLS = 1 << 21
 
@@ -126,10 +133,48 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "text_key", "node", "bands", "signature"])
 
 
+def _signatures(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(batch[column].to_pylist()), "<u2").reshape(-1, COORDINATES)
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, COORDINATES) for c in ("one", "other"))
-        yield pa.RecordBatch.from_arrays([batch["bucket"], batch["node"], batch["leader"], pa.array((a == b).mean(axis=1))], ["bucket", "node", "leader", "likeness"])
+        likeness = (_signatures(batch, "one") == _signatures(batch, "other")).mean(axis=1)
+        yield pa.RecordBatch.from_arrays([batch["bucket"], batch["node"], batch["leader"], pa.array(likeness)], ["bucket", "node", "leader", "likeness"])
+
+
+def strongest_links(found: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+    """Maximum spanning forest of the rows by their likeness, without links under ``least``."""
+    best, source, links = (found == found[0]).mean(axis=1), np.zeros(len(found), np.int64), []
+    best[0] = -1  # -1: already in the tree
+    for _ in range(len(found) - 1):
+        new = int(best.argmax())
+        if best[new] >= least:
+            links.append((new, int(source[new]), float(best[new])))
+        best[new] = -1
+        likeness = (found == found[new]).mean(axis=1)
+        closer = (likeness > best) & (best >= 0)
+        best[closer], source[closer] = likeness[closer], new
+    return links
+
+
+def _block_links(least: float):
+    """Links within each run of rows that agree in ``bucket``, ``x`` and ``y``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
+            if not rows:
+                return
+            keys = np.stack([rows[c].to_numpy() for c in ("bucket", "x", "y")])
+            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            bounds = starts.tolist() if batch else [*starts.tolist(), len(rows)]  # the last run may go on in the next batch
+            held = rows.slice(bounds[-1]).combine_chunks().to_batches()[0] if batch else None
+            nodes, found = rows["node"].to_numpy(), _signatures(rows, "one")
+            links = [(int(nodes[a + i]), int(nodes[a + j]), like) for a, b in zip(bounds, bounds[1:]) for i, j, like in strongest_links(found[a:b], least)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["node", "leader", "likeness"])
+
+    return run
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,29 +200,44 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     """Pairs ``a, b`` of nodes that join all similar texts; a node stands for all texts of one signature."""
     spark = sketches.sparkSession
     banded = sketches.select("node", F.explode("bands").alias("bucket"))
-    # The smallest node after a bitwise turn that depends on the bucket leads; the turn undoes itself.
-    turned = F.col("node").bitwiseXOR(F.col("bucket"))
-    lead = lambda df: df.groupBy("bucket").agg(F.min(turned).alias("low"), F.max(turned).alias("high")).where("low != high").select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("leader"))
-    leaders = stage(spark, lead(banded), "bucket-leaders")
-    members = stage(spark, banded.join(leaders, "bucket").select("bucket", "node").distinct(), "bucket-members")
+    several = stage(spark, banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket"), "shared-buckets")
+    members = stage(spark, banded.join(several, "bucket").select("bucket", "node").distinct(), "bucket-members")
     if members.isEmpty():
         return None
+    # The same texts often meet in several bands; one of these buckets is enough.
+    alike = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    once = stage(spark, alike.groupBy("n", "nodes").agg(F.min("bucket").alias("bucket")).select("bucket", "n"), "different-buckets")
+    members = stage(spark, members.join(once, "bucket"), "bucket-members")
     known = stage(spark, sketches.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
-    other, links = known.select(F.col("node").alias("leader"), F.col("one").alias("other")), []
-    while not members.isEmpty():
-        pairs = members.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader")
-        judged = stage(spark, pairs.select("bucket", "node", "leader", "one", "other").mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
-        near = F.col("likeness") >= threshold
-        close = judged.where(F.abs(F.col("likeness") - threshold) <= MARGIN)
-        if not close.isEmpty():
-            exact = stage(spark, _settle(close, sketches, texts, threshold), "settled-pairs")
-            judged = judged.join(exact, ["node", "leader"], "left")
-            near = F.coalesce("exact", near)
-        judged = stage(spark, judged.select("bucket", "node", "leader", near.alias("near")), "settled-members")
-        links.append(judged.where("near").select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        members = judged.where("not near").select("bucket", "node")
-        leaders = stage(spark, lead(members), "bucket-leaders")
-    return stage(spark, reduce(DataFrame.union, links).distinct(), "near-links")
+
+    found, other = [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
+    # The smallest node after a bitwise turn that depends on the bucket leads; the turn undoes itself.
+    turned = F.col("node").bitwiseXOR(F.col("bucket"))
+    for _ in range(LEADERS):
+        large = members.where(F.col("n") > BLOCK)
+        if large.isEmpty():
+            break
+        leaders = stage(spark, large.groupBy("bucket").agg(F.min(turned).alias("low")).select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("leader")), "bucket-leaders")
+        pairs = large.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader").select("bucket", "node", "leader", "one", "other")
+        judged = stage(spark, pairs.mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
+        found.append(judged.where(F.col("likeness") >= threshold).select("node", "leader", "likeness"))
+        left = judged.where(F.col("likeness") < threshold).select("bucket", "node")
+        sizes = stage(spark, left.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-sizes")
+        members = stage(spark, members.where(F.col("n") <= BLOCK).unionByName(left.join(sizes, "bucket")), "bucket-members")
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    placed = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = placed.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node").join(known, "node")
+    runs = placed.select("bucket", "x", "y", "node", "one").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+    found.append(runs.mapInArrow(_block_links(threshold - MARGIN), "node long, leader long, likeness double"))
+    links = stage(spark, reduce(DataFrame.union, found).distinct(), "likely-links")
+
+    close = links.where(F.abs(F.col("likeness") - threshold) <= MARGIN)
+    sure = links.where(F.col("likeness") > threshold + MARGIN).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    if not close.isEmpty():
+        sure = sure.union(_settle(close, sketches, texts, threshold).where("exact").select("node", "leader"))
+    return stage(spark, sure, "near-links")
 
 
 def _spread_least(links: DataFrame, firsts: DataFrame) -> DataFrame:
