@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +21,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def join_texts(texts: DataFrame, wanted: DataFrame, bits: int = 26) -> DataFrame:
-    """Join ``doc_id, text, text_key`` with the rows of ``wanted`` that name a text by ``doc_id`` and ``text_key``.
+def likely_in(wanted: DataFrame, key: str, bits: int = 26) -> Callable[[str], Column]:
+    """A test whether a column may hold one of the hashes in column ``key`` of ``wanted``.
 
-    A bitmap of the wanted keys, of ``2**bits`` bits at most, first sorts out
-    nearly all other texts where they are read, so these aren't shuffled.
+    It looks them up in a bitmap of ``2**bits`` bits at most.  Put before a join, it
+    sorts out nearly all rows without a partner where they are read, so these
+    aren't shuffled.  Rows that have one always pass.
     """
-    spot = F.pmod("text_key", F.lit(1 << bits))
-    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(text_key, {1 << bits}) & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    place, held = words["word"].to_numpy(np.int64), words["bits"].to_numpy(np.int64).view(np.uint64)
+    spot = F.pmod(F.col(key), F.lit(1 << bits))
+    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod({key}, {1 << bits}) & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    place, held = words["word"].to_numpy(), words["bits"].to_numpy().view(np.uint64)
     order = np.argsort(place)
     place, held = np.append(place[order], 1 << bits), np.append(held[order], np.uint64(0))
 
@@ -39,8 +42,13 @@ def join_texts(texts: DataFrame, wanted: DataFrame, bits: int = 26) -> DataFrame
         at = np.searchsorted(place, spots >> 6)
         return pd.Series((place[at] == spots >> 6) & ((held[at] >> (spots & 63).astype(np.uint64)) & np.uint64(1) == 1))
 
+    return maybe
+
+
+def join_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join ``doc_id, text, text_key`` with the rows of ``wanted`` that name a text by ``doc_id`` and ``text_key``."""
     named = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
-    found = texts.where(maybe("text_key"))
+    found = texts.where(likely_in(wanted, "text_key")("text_key"))
     return found.join(named, (found["text_key"] == named["wanted_key"]) & found["doc_id"].eqNullSafe(named["wanted_id"])).drop("wanted_id", "wanted_key")
 
 

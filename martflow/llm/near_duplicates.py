@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import join_texts, keep_rows, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, likely_in, whole_texts
 from martflow.llm.kernels import mix, offsets, packed, shingle_hashes, within, word_hashes
 from martflow.plans.staging import stage
 
@@ -201,14 +201,15 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     spark = sketches.sparkSession
     banded = sketches.select("node", F.explode("bands").alias("bucket"))
     several = stage(spark, banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket"), "shared-buckets")
-    members = stage(spark, banded.join(several, "bucket").select("bucket", "node").distinct(), "bucket-members")
+    members = stage(spark, banded.where(likely_in(several, "bucket")("bucket")).join(several, "bucket").select("bucket", "node").distinct(), "bucket-members")
     if members.isEmpty():
         return None
     # The same texts often meet in several bands; one of these buckets is enough.
     alike = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
     once = stage(spark, alike.groupBy("n", "nodes").agg(F.min("bucket").alias("bucket")).select("bucket", "n"), "different-buckets")
     members = stage(spark, members.join(once, "bucket"), "bucket-members")
-    known = stage(spark, sketches.join(members.select("node").distinct(), "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
+    nodes = stage(spark, members.select("node").distinct(), "bucket-nodes")
+    known = stage(spark, sketches.where(likely_in(nodes, "node")("node")).join(nodes, "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
 
     found, other = [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
     # The smallest node after a bitwise turn that depends on the bucket leads; the turn undoes itself.
