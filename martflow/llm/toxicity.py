@@ -71,8 +71,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     """Fit the classifier.
 
     Only labels of 1 name examples; the share of 1 among all labels is the class
-    prior.  ``sample`` bounds the toxic texts and the unlabelled ones, chosen by a
-    hash of their text; the ``words`` that differ most in frequency between both
+    prior.  ``sample`` bounds the toxic texts and the unlabelled ones, chosen by
+    hashes of id and text; the ``words`` that differ most in frequency between both
     are its features.  These bounds also limit what reaches the driver.  Without a
     label of 1 every score is near 0.
     """
@@ -82,9 +82,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     if not known[1]:
         return ToxicityModel()
     prior = min(0.9, known[1] / known[0])
-    chance = lambda n, seed: F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(1, n))
-    some = texts.where(chance(texts.count(), 1)).select("text", F.lit(0).alias("toxic"))
-    bad = texts.join(marks.where("toxic = 1").select("doc_id"), "doc_id").where(chance(known[1], 2)).select("text", F.lit(1).alias("toxic"))
+    chance = lambda by, n: F.pmod(F.xxhash64(by, F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(1, n))
+    some = texts.where(chance("text", texts.count())).select("text", F.lit(0).alias("toxic"))
+    # About ``sample`` ids at most, so they can go to all tasks.
+    examples = F.broadcast(marks.where("toxic = 1").where(chance("doc_id", known[1])).select("doc_id"))
+    bad = texts.join(examples, "doc_id").select("text", F.lit(1).alias("toxic"))
     chosen = bad.union(some)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
