@@ -1,6 +1,6 @@
 """Vectorised text hashing shared by the operators, for use inside Spark tasks.
 
-Texts are handled in slices of about a million code points, so the arrays
+Texts are handled in slices of about 260,000 code points, so the arrays
 stay small however many or however long the texts of a batch are.
 """
 
@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-SLICE = 1 << 20
+SLICE = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = re.compile(r"\s")
 

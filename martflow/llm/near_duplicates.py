@@ -43,7 +43,7 @@ BLOCK = 128
 #: How often a large bucket gives up those like one of its texts before it is cut into blocks.
 LEADERS = 4
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-_CELLS = 1 << 21
+_CELLS = 1 << 19
 
 
 def _poisson_counts() -> np.ndarray:
