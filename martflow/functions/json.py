@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 def is_json_object(c) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or bad text)."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.isNotNull() & F.json_object_keys(col).isNotNull()
+    # The keys are read before an error further on; as an array's only item the text has to be right to its end.
+    one = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(col).isNotNull() & one, F.lit(False))
 
 
 def as_variant_map(c) -> Column:
@@ -33,4 +35,5 @@ def strip_fraction_zeros(text: Column) -> Column:
 
 def variant_text(v: Column) -> Column:
     """A JSON value as plain text: strings unquoted, numbers without trailing zeros."""
-    return strip_fraction_zeros(v.cast("string"))
+    text = v.cast("string")
+    return F.when(F.schema_of_variant(v) == "STRING", text).otherwise(strip_fraction_zeros(text))

@@ -57,8 +57,8 @@ def with_rule(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _routed_flag() -> F.Column:
-    return (F.col("rule_op").isNotNull() & (F.col("rule_op") != "d") &
-            F.col("sink_type").isin(list(ROUTED_SINKS)))
+    routed = F.col("rule_op").isNotNull() & (F.col("rule_op") != "d") & F.col("sink_type").isin(list(ROUTED_SINKS))
+    return F.coalesce(routed, F.lit(False))  # a rule may lack its sink type
 
 
 def routed_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def product_measure_frame(df: DataFrame, ts_ms, sku, measures: dict, id_kind: st
             v = F.col(v) if isinstance(v, str) else v
         else:
             v = F.lit(0)
-        cols.append(v.cast(MONEY if m in MONEY_MEASURES else "long").alias(m))
+        cols.append(F.coalesce(v.cast(MONEY if m in MONEY_MEASURES else "long"), F.lit(0)).cast(MONEY if m in MONEY_MEASURES else "long").alias(m))
     return df.select(*cols)
 
 

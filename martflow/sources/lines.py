@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = "^-?[0-9]+$"
+NUMBER = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
 
 def _field(parts, i: int):
@@ -23,8 +24,8 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id",
         F.when(sid != "", sid).alias("sensor_id"),
-        F.when(F.trim(ts).rlike(WHOLE_NUMBER), ts.try_cast("bigint")).alias("ts"),
-        vc.try_cast("double").alias("vc"))
+        F.when(ts.rlike(WHOLE_NUMBER), ts.try_cast("bigint")).alias("ts"),
+        F.when(vc.rlike(NUMBER), vc.try_cast("double")).alias("vc"))
 
 
 def parse_bean_lines(lines: DataFrame) -> DataFrame:

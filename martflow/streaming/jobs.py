@@ -76,7 +76,7 @@ def unique_visits_job(page_topic: DataFrame, out: str, checkpoint: str, trigger=
     return start(visits, "unique_visits", lambda df, b: write_batch(df, out, b), checkpoint, trigger)
 
 
-def bounces_job(page_topic: DataFrame, out: str, checkpoint: str, delay: str = "2 seconds",
+def bounces_job(page_topic: DataFrame, out: str, checkpoint: str, delay: str = "2 seconds 1 millisecond",
                 within_ms: int = 10_000, trigger=None):
     pages = page_records_of(page_topic).withColumn("et", F.timestamp_millis("ts")) \
         .withWatermark("et", delay)
@@ -150,7 +150,7 @@ def _typed(raw_changes: DataFrame, table: str, schema: str) -> DataFrame:
 
 
 def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, dims: dict, as_of: str, out: str,
-                   checkpoint: str, delay: str = "0 seconds", trigger=None):
+                   checkpoint: str, delay: str = "1 millisecond", trigger=None):
     """Orders and lines as two watermarked streams, an interval join, then static lookups.
 
     A redelivered change (same change_id) arrives next to its original, so
@@ -179,7 +179,7 @@ def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, dims: dict, as_o
 
 
 def payment_wide_job(raw_payments: DataFrame, wide: DataFrame, out: str, checkpoint: str,
-                     delay: str = "0 seconds", trigger=None):
+                     delay: str = "1 millisecond", trigger=None):
     """Payments and the order-wide stream, joined on order id with order time in range."""
     p = trade.payment_info(chg.normalize_changes(raw_payments, dedupe=False)
                            .where(F.col("database") == "shopdb"))

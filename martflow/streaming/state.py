@@ -84,7 +84,7 @@ def unique_visits_stream(pages: DataFrame) -> DataFrame:
     entries = (pages.where(F.col("is_entry"))
                .withColumn("visit_date", F.to_date(F.timestamp_millis("ts")))
                .withColumn("arrived_ms", F.unix_millis("arrived_at"))
-               .withWatermark("arrived_at", "0 seconds"))
+               .withWatermark("arrived_at", "24 hours"))
     out_schema = StructType([f for f in entries.schema.fields if f.name != "arrived_ms"])
     return entries.groupBy("mid", "visit_date").applyInPandasWithState(
         _first_visit, out_schema, VISIT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
