@@ -23,30 +23,45 @@ def search_events(pages: DataFrame) -> DataFrame:
             .select("log_id", "ts", F.col("item").alias("text")))
 
 
-def keyword_tokens(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per keyword occurrence: (log_id, ts, keyword)."""
-    s = searches.select("log_id", "ts", F.lower("text").alias("_t"))
-    latin = s.select("log_id", "ts", F.explode(F.regexp_extract_all("_t", F.lit(LATIN_RUN), 0))
+def keyword_tokens(searches: DataFrame, dictionary: DataFrame, keys: tuple[str, ...] = ("log_id", "ts")) -> DataFrame:
+    """One row per keyword occurrence in ``text``: the keys, which tell texts apart, and ``keyword``."""
+    s = searches.select(*keys, F.lower("text").alias("_t"))
+    latin = s.select(*keys, F.explode(F.regexp_extract_all("_t", F.lit(LATIN_RUN), 0))
                      .alias("keyword"))
-    runs = s.select("log_id", "ts", F.posexplode(F.regexp_extract_all("_t", F.lit(HAN_RUN), 0))
+    runs = s.select(*keys, F.posexplode(F.regexp_extract_all("_t", F.lit(HAN_RUN), 0))
                     .alias("_run_no", "_run"))
     words = dictionary.select(F.col("word").alias("_cand")).where(F.length("_cand") > 0).distinct()
     max_len = F.lit(dictionary.agg(F.max(F.length("word"))).first()[0] or 0)
-    starts = runs.select("log_id", "ts", "_run_no", "_run",
+    starts = runs.select(*keys, "_run_no", "_run",
                          F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_start"))
-    cands = (starts.select("log_id", "ts", "_run_no", "_run", "_start",
+    cands = (starts.select(*keys, "_run_no", "_run", "_start",
                            F.explode(F.sequence(F.lit(1), F.least(max_len, F.length("_run") -
                                                                  F.col("_start") + 1)))
                            .alias("_len"))
              .where(F.col("_len") >= 1)
-             .select("log_id", "ts", "_run_no", F.expr("substring(_run, _start, _len)").alias("_cand")))
+             .select(*keys, "_run_no", F.expr("substring(_run, _start, _len)").alias("_cand")))
     hits = cands.join(sized_broadcast(words), "_cand")
-    whole = runs.join(hits.select("log_id", "_run_no").distinct(), ["log_id", "_run_no"], "left_anti")
+    whole = runs.join(hits.select(keys[0], "_run_no").distinct(), [*keys[:1], "_run_no"], "left_anti")
     return (latin
-            .unionByName(hits.select("log_id", "ts", F.col("_cand").alias("keyword")))
-            .unionByName(whole.select("log_id", "ts", F.col("_run").alias("keyword"))))
+            .unionByName(hits.select(*keys, F.col("_cand").alias("keyword")))
+            .unionByName(whole.select(*keys, F.col("_run").alias("keyword"))))
 
 
 def search_keywords(tokens: DataFrame) -> DataFrame:
     """Occurrences per (search, keyword)."""
     return tokens.groupBy("log_id", "keyword").agg(F.count(F.lit(1)).alias("n"))
+
+
+def product_keyword_stats(stats: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Keyword counts from the names of clicked, carted and ordered products, per window.
+
+    Each different name is cut once; a keyword counts once for a name.
+    """
+    sources = {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}
+    counts = stats.where(F.col("spu_name").isNotNull()).groupBy("stt", "edt", "spu_name").agg(*[F.sum(c).alias(c) for c in sources.values()])
+    names = stats.where(F.col("spu_name").isNotNull()).select("spu_name", F.col("spu_name").alias("text")).distinct()
+    words = keyword_tokens(names, dictionary, ("spu_name",)).distinct()
+    each = F.array(*[F.struct(F.lit(s).alias("source"), F.col(c).cast("long").alias("n")) for s, c in sources.items()])
+    found = (counts.select("stt", "edt", "spu_name", F.inline(each)).where("n > 0").join(words, "spu_name")
+             .groupBy("keyword", "source", "stt", "edt").agg(F.sum("n").alias("ct")))
+    return found.select("keyword", "ct", "source", "stt", "edt", F.unix_millis(F.current_timestamp()).alias("ts"))

@@ -144,27 +144,60 @@ def _order_key(layer: int, ts=None, change_id=None) -> F.Column:
                     .alias("change_id")).alias("_o")
 
 
-def upsert_dimension(start_cells: DataFrame, routed: DataFrame, ddl: DataFrame) -> DataFrame:
-    """Current dimension cells after applying routed hbase rows in (ts, change_id) order.
-
-    Works column by column: a null or absent value keeps the old one, so
-    the latest non-null value per (table, id, column) wins, and snapshot
-    cells rank below every change.  Deletes never reach dimensions.
-    """
+def changed_cells(routed: DataFrame, ddl: DataFrame) -> DataFrame:
+    """Non-null cells of routed dimension rows, with their place ``_o`` in the apply order."""
     cols = ddl.select("sink_table", F.explode("columns").alias("column_name"))
     hb = (routed.where(F.col("sink_type") == "hbase")
           .select("sink_table", "ts", "change_id", as_variant_map("data").alias("_m")))
-    changed = (hb.select("sink_table", "ts", "change_id",
+    return (hb.select("sink_table", "ts", "change_id",
                          variant_text(F.try_element_at("_m", F.lit("id"))).alias("id"),
                          F.explode("_m").alias("column_name", "_v"))
                .where(~F.is_variant_null("_v") & F.col("id").isNotNull())
                .join(sized_broadcast(cols, 100_000), ["sink_table", "column_name"], "left_semi")
                .select("sink_table", "id", "column_name", variant_text(F.col("_v")).alias("value"),
                        _order_key(1, F.col("ts"), F.col("change_id"))))
-    start = start_cells.select("sink_table", "id", "column_name", "value", _order_key(0))
-    return (start.unionByName(changed)
-            .groupBy("sink_table", "id", "column_name")
-            .agg(F.max_by("value", "_o").alias("value")))
+
+
+def starting_cells(cells: DataFrame) -> DataFrame:
+    """Snapshot cells, placed before every change."""
+    return cells.select("sink_table", "id", "column_name", "value", _order_key(0))
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The last value of each cell, with its place: applying a change again alters nothing."""
+    return (cells.groupBy("sink_table", "id", "column_name")
+            .agg(F.max_by("value", "_o").alias("value"), F.max("_o").alias("_o")))
+
+
+def upsert_dimension(start_cells: DataFrame, routed: DataFrame, ddl: DataFrame) -> DataFrame:
+    """Current dimension cells after applying routed hbase rows in (ts, change_id) order.
+
+    Works column by column: a null or absent value keeps the old one, so
+    the latest non-null value per (table, id, column) wins, and snapshot
+    cells rank below every change.  Deletes never reach dimensions.
+    """
+    return latest_cells(starting_cells(start_cells).unionByName(changed_cells(routed, ddl))).drop("_o")
+
+
+def dimension_history(cells: DataFrame) -> DataFrame:
+    """Every version of each dimension row: ``sink_table, id, valid_from, valid_to, data``.
+
+    ``cells`` are starting and changed cells.  All changes of one time make one
+    version, and none if they leave the row as it was.  ``valid_from`` is null
+    for the starting snapshot, ``valid_to`` for the current version.
+    """
+    moments = (cells.groupBy("sink_table", "id", F.col("_o.ts").alias("valid_from"), "column_name")
+               .agg(F.max_by("value", "_o").alias("value"))
+               .withColumn("before", F.lag("value").over(Window.partitionBy("sink_table", "id", "column_name").orderBy("valid_from"))))
+    # A cell that stays as it was starts no version.
+    changed = moments.where(~F.col("value").eqNullSafe(F.col("before")))
+    rows = (changed.groupBy("sink_table", "id", "valid_from")
+            .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("new")))
+    names = [r[0] for r in cells.select("column_name").distinct().collect()]  # columns the rules declare
+    row = Window.partitionBy("sink_table", "id").orderBy("valid_from")
+    held = [F.last(F.try_element_at("new", F.lit(c)), ignorenulls=True).over(row).alias(c) for c in names]
+    return rows.select("sink_table", "id", "valid_from", F.lead("valid_from").over(row).alias("valid_to"),
+                       F.to_json(F.struct(*held)).alias("data"))
 
 
 def changelog_table(start: DataFrame, changes: DataFrame, key: str, columns: list[str],

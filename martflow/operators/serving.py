@@ -124,6 +124,11 @@ def _top_by(product_stats: DataFrame, day: str, keys: list[str], limit: int,
     return _ranked(g, [F.col("order_amount").desc(), *[F.col(k).asc() for k in keys]], limit)
 
 
+def visitor_stats_by_channel(visitor_stats: DataFrame, day: str) -> DataFrame:
+    """One day's visitor totals by channel and app version; null is a value of its own."""
+    return of_day(visitor_stats, day).groupBy("ch", "vc").agg(*[F.sum(c).cast("long").alias(c) for c in VISIT_SUMS])
+
+
 def top_by_amount(stats: DataFrame, day: str, keys: list[str], limit: int = 10,
                   positive_only: bool = True) -> DataFrame:
     """Generic ranking of one day's ``order_amount`` by ``keys`` (ties by key, ascending)."""

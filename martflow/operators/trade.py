@@ -243,22 +243,31 @@ def unmatched_payments(payments: DataFrame, orders: DataFrame,
                     .alias("reason")))
 
 
-# Columns one partial wide row may fill in from another row of the same line.
-MERGE_FILL_COLUMNS = ["order_id", "user_id", "order_status", "sku_id", "sku_name", "province_id",
-                      "user_age", "user_gender", "province_name", "province_area_code",
-                      "province_iso_code", "province_3166_2_code", "create_time"]
-MERGE_FIRST_ONLY = ["split_activity_amount", "split_coupon_amount", "split_total_amount"]
+# Columns a partial wide row takes from another row of its line where it has none itself.
+MERGE_FILL_COLUMNS = ["order_status", "create_time", "create_date", "coupon_reduce_amount",
+                      "activity_reduce_amount", "original_total_amount", "feight_fee",
+                      "total_amount", "user_id", "sku_id", "sku_name", "order_price", "sku_num"]
+LINE_COLUMNS = ["sku_id", "sku_name", "order_price", "sku_num"]
+
+
+def partial_rows(lines: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Wide rows as they are known from the order lines alone, and from their orders alone."""
+    order_columns = [c for c in MERGE_FILL_COLUMNS if c not in LINE_COLUMNS]
+    ordered = joined.withColumn("create_date", F.date_format(parse_text_time("create_time"), "yyyy-MM-dd"))
+    blank = [F.lit(None).cast(ordered.schema[c].dataType).alias(c) for c in order_columns]
+    a = lines.select(F.col("id").alias("detail_id"), "order_id", *LINE_COLUMNS, *blank,
+                     "split_activity_amount", "split_coupon_amount", "split_total_amount")
+    return a, ordered.select("detail_id", *order_columns)
 
 
 def merge_partial_order_wide(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Fill the null columns of each row of ``a`` from the row of ``b`` with the same detail_id.
+    """Fill null columns of each row of ``a`` from the row of ``b`` with the same detail_id.
 
-    The thirteen descriptive columns take ``a``'s value, else ``b``'s; the
-    three split amounts come from ``a`` only.  Rows of ``a`` without a
-    partner pass through unchanged.
+    ``b`` may lack any of the columns.  If it has several rows of one line, the
+    smallest counts.  The split amounts come from ``a`` only, and rows without a
+    partner stay as they are.
     """
-    bb = b.select("detail_id", *[F.col(c).alias(f"_b_{c}") for c in MERGE_FILL_COLUMNS])
-    j = a.join(bb, "detail_id", "left")
-    for c in MERGE_FILL_COLUMNS:
-        j = j.withColumn(c, F.coalesce(F.col(c), F.col(f"_b_{c}")))
-    return j.select(*a.columns)
+    fill = [c for c in MERGE_FILL_COLUMNS if c in a.columns and c in b.columns]
+    other = b.groupBy("detail_id").agg(F.min(F.struct(*fill)).alias("_b"))
+    filled = {c: F.coalesce(F.col(c), F.col(f"_b.{c}")) for c in fill}
+    return a.join(other, "detail_id", "left").withColumns(filled).select(*a.columns)

@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import demo_joins, keywords, routing, serving, summaries, trade, traffic
+from martflow.operators import (demo_joins, keywords, routing, serving, shopping, summaries, trade,
+                                traffic)
 from martflow.sources import changes as chg
 from martflow.sources import lines, logs
 from martflow.functions.joins import sized_broadcast
-from martflow.plans.staging import Layers, spread
+from martflow.plans.staging import Layers, spread, stage
 from martflow.session import run_dir
-from martflow.sources.tables import Tables, camel_columns, read_table
+from martflow.sources.tables import Tables, camel_columns, find_table
 
 # Fixed "now" for ages, and the day the dashboard reports look at.
 AS_OF = "2026-03-09"
 REPORT_DAY = "2026-03-04"
-DIM_SNAPSHOTS = ("user_info", "sku_info", "spu_info", "base_trademark", "base_category3",
-                 "base_province")
+SHOP_ZONE = "+08:00"
 
 
 class Run:
@@ -247,22 +247,33 @@ def dimension_ddl(spark, root):
     return routing.dimension_ddl(Tables(spark, root).table_process)
 
 
+def dimension_starts(spark, root, ddl):
+    """Cells of the starting snapshot of each declared dimension table; one without a snapshot starts empty."""
+    starts = spark.createDataFrame([], "sink_table string, id string, column_name string, value string")
+    for row in ddl.collect():
+        snapshot = find_table(spark, root, row["sink_table"].removeprefix("dim_"))
+        if snapshot is not None:
+            starts = starts.unionByName(routing.snapshot_cells(row["sink_table"], snapshot, list(row["columns"])))
+    return starts
+
+
 def dimension_upsert(spark, root):
     t = Tables(spark, root)
     ddl = routing.dimension_ddl(t.table_process)
-    starts = None
-    for row in ddl.collect():
-        name = row["sink_table"]
-        snap = name[4:] if name.startswith("dim_") else name
-        if snap not in DIM_SNAPSHOTS:
-            continue
-        cells = routing.snapshot_cells(name, read_table(spark, root, snap), list(row["columns"]))
-        starts = cells if starts is None else starts.unionByName(cells)
     routed = routing.routed_changes(_changes(spark, root), t.table_process)
-    return routing.upsert_dimension(starts, routed, ddl).select(
+    return routing.upsert_dimension(dimension_starts(spark, root, ddl), routed, ddl).select(
         "sink_table", "id", "column_name", "value")
 
 
+def dimension_history(spark, root):
+    """Versions of all dimension rows, so that facts can meet the values of their time."""
+    t = Tables(spark, root)
+    ddl = routing.dimension_ddl(t.table_process)
+    changed = routing.changed_cells(routing.routed_changes(_changes(spark, root), t.table_process), ddl)
+    cells = routing.starting_cells(dimension_starts(spark, root, ddl)).unionByName(changed)
+    return routing.dimension_history(stage(spark, cells, "dimension-cells"))
+
+
 def live_trademark_table(spark, root):
     t = Tables(spark, root)
     ch = _changes(spark, root).where((F.col("database") == "shopdb") &
@@ -351,18 +362,9 @@ def unmatched_payments(spark, root):
 
 
 def merge_partial_order_wide(spark, root):
-    """Split each wide row into two partial halves and merge them back by line.
-
-    The first half keeps the amounts and ids, the second the descriptive
-    columns; merging must give back the original wide rows.
-    """
-    wide = Run(spark, root).order_wide()
-    a = wide
-    for c in trade.MERGE_FILL_COLUMNS:
-        if c != "order_id":
-            a = a.withColumn(c, F.lit(None).cast(wide.schema[c].dataType))
-    b = wide.select("detail_id", *trade.MERGE_FILL_COLUMNS)
-    return trade.merge_partial_order_wide(a, b)
+    """Order lines as partial wide rows, completed by the partial rows of their orders."""
+    run = Run(spark, root)
+    return trade.merge_partial_order_wide(*trade.partial_rows(run.orders_lines()[1], run.joined()))
 
 
 def province_stats(spark, root):
@@ -390,6 +392,39 @@ def visitor_comparison(spark, root):
     return serving.visitor_comparison(visitor_stats(spark, root), REPORT_DAY)
 
 
+def visitor_stats_by_channel(spark, root):
+    return serving.visitor_stats_by_channel(visitor_stats(spark, root), REPORT_DAY)
+
+
+def purchase_funnel(spark, root):
+    """How many users get from a product page to cart, order and payment on each day."""
+    pages = traffic.page_records(logs.log_records(spread(Tables(spark, root).log_lines), with_user=True))
+    changes = _changes(spark, root).where(F.col("database") == "shopdb")
+    return shopping.purchase_funnel(shopping.funnel_actions(pages, changes))
+
+
+def skus_bought_together(spark, root):
+    """The ten SKUs most often bought with each SKU, for recommendations."""
+    changes = _changes(spark, root).where(F.col("database") == "shopdb")
+    lines_ = chg.table_facts(changes, "order_detail", "order_id bigint, sku_id bigint")
+    return shopping.skus_bought_together(stage(spark, lines_, "order-skus"))
+
+
+def daily_business_report(spark, root, tz: str = SHOP_ZONE):
+    """Traffic, orders, payments and refunds of each day in the shop's time zone."""
+    run = Run(spark, root)
+    refunds = chg.table_facts(run.changes().where(F.col("database") == "shopdb"), "order_refund_info",
+                              f"create_time string, refund_amount {trade.MONEY}")
+    return shopping.daily_business_report(traffic.page_records(run.parsed_records()), run.order_wide(),
+                                          run.payment_wide(), refunds, tz)
+
+
+def product_keyword_stats(spark, root):
+    """Keyword counts from clicked, carted and ordered products, beside those from searches."""
+    run = Run(spark, root)
+    return keywords.product_keyword_stats(stage(spark, run.product_stats(), "product-stats"), run.t.segment_words)
+
+
 def visitors_by_hour(spark, root):
     return serving.visitors_by_hour(visitor_stats(spark, root), REPORT_DAY)
 

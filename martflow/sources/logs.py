@@ -34,11 +34,12 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_obj")
 
 
-def log_records(raw: DataFrame) -> DataFrame:
+def log_records(raw: DataFrame, with_user: bool = False) -> DataFrame:
     """Valid records, flattened to the columns the jobs use.
 
     ``is_start`` marks start records; every other record is a page record,
     an entry when ``last_page_id`` is null (an empty string is not).
+    ``with_user`` adds ``uid``, the text id of the user logged in.
     """
     p = where_here(parse_log_lines(raw), F.col("reason").isNull())
     return p.select(
@@ -56,6 +57,7 @@ def log_records(raw: DataFrame) -> DataFrame:
         F.col("r.page.during_time").alias("during_time"),
         F.col("r.displays").alias("displays"),
         F.col("r.ts").alias("ts"),
+        *([F.col("r.common.uid").alias("uid")] if with_user else []),
     ).withColumn("is_entry", ~F.col("is_start") & F.col("last_page_id").isNull())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """``read_table``, or None where there is no such table."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy accessor for the tables under one root folder."""
 
