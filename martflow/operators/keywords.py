@@ -41,7 +41,7 @@ def keyword_tokens(searches: DataFrame, dictionary: DataFrame, keys: tuple[str,
              .where(F.col("_len") >= 1)
              .select(*keys, "_run_no", F.expr("substring(_run, _start, _len)").alias("_cand")))
     hits = cands.join(sized_broadcast(words), "_cand")
-    whole = runs.join(hits.select(keys[0], "_run_no").distinct(), [*keys[:1], "_run_no"], "left_anti")
+    whole = runs.join(hits.select(keys[0], "_run_no").distinct(), [keys[0], "_run_no"], "left_anti")
     return (latin
             .unionByName(hits.select(*keys, F.col("_cand").alias("keyword")))
             .unionByName(whole.select(*keys, F.col("_run").alias("keyword"))))

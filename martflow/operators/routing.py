@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martflow.functions.joins import sized_broadcast
 from martflow.functions.json import as_variant_map, keep_keys, strip_fraction_zeros, variant_text
@@ -97,9 +98,14 @@ def dimension_ddl(rules: DataFrame) -> DataFrame:
                         F.coalesce("_r.sink_extend", F.lit("")).alias("extend"))
 
 
-def dimension_schema(ddl_row) -> str:
-    """DDL text of an all-text dimension table for one ``dimension_ddl`` row."""
-    return ", ".join(f"`{c}` STRING" for c in ddl_row["columns"])
+def dimension_schema(ddl_row) -> StructType:
+    """Schema of an all-text dimension table for one ``dimension_ddl`` row.
+
+    Each column's metadata says whether it is the key and holds the table's extra
+    options; Parquet stores it with the schema.
+    """
+    return StructType([StructField(c, StringType(), metadata={"key": c == ddl_row["pk"], "extend": ddl_row["extend"]})
+                       for c in ddl_row["columns"]])
 
 
 def ensure_dimension_tables(ddl: DataFrame, root: str) -> list[str]:
@@ -107,7 +113,7 @@ def ensure_dimension_tables(ddl: DataFrame, root: str) -> list[str]:
 
     Tables are empty all-text Parquet folders under ``root``, written with
     ``mode('ignore')`` so an existing table is left as it is.  The primary
-    key and extra options are kept as table metadata.  The DDL rows are a
+    key and extra options are kept as column metadata.  The DDL rows are a
     handful of configuration rows, read on the driver.
     """
     spark = ddl.sparkSession
@@ -115,8 +121,7 @@ def ensure_dimension_tables(ddl: DataFrame, root: str) -> list[str]:
     for row in ddl.collect():
         schema = dimension_schema(row)
         empty = spark.createDataFrame([], schema)
-        (empty.write.mode("ignore").option("pk", row["pk"]).option("extend", row["extend"])
-         .parquet(f"{root.rstrip('/')}/{row['sink_table']}"))
+        empty.write.mode("ignore").parquet(f"{root.rstrip('/')}/{row['sink_table']}")
         made.append(row["sink_table"])
     return made
 

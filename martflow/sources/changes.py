@@ -53,6 +53,13 @@ def capture_changes(raw: DataFrame) -> DataFrame:
     return normalize_changes(raw).select(*ENVELOPE_COLUMNS)
 
 
+def change_messages(changes: DataFrame) -> DataFrame:
+    """Each envelope as one JSON text, ``message``; the row images go in as they are."""
+    head = F.to_json(F.struct("database", F.col("table_name").alias("tableName"), "type"), {"ignoreNullFields": "false"})
+    images = F.concat(F.lit(',"before":'), "before", F.lit(',"after":'), "after", F.lit("}"))
+    return changes.select("change_id", F.concat(F.regexp_replace(head, "}$", ""), images).alias("message"))
+
+
 def quarantine_bad_changes(raw: DataFrame) -> DataFrame:
     """Records whose payload is present but not a JSON object; tombstones are normal."""
     return (where_here(distinct_changes(raw), F.col("value").isNotNull() & ~is_json_object("value"))

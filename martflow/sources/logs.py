@@ -72,10 +72,11 @@ def land_raw_logs(raw: DataFrame) -> DataFrame:
     return raw.select("log_id", F.to_date("arrived_at").alias("dt"), "value")
 
 
-def write_raw_archive(landed: DataFrame, path: str) -> None:
-    """Archive raw lines as text files partitioned by arrival day.
+def write_raw_archive(landed: DataFrame, path: str, part: int) -> None:
+    """Archive raw lines in one folder per arrival day, as ``dt=<day>/part=<part>``.
 
-    Rerunning a day replaces that day's folder (dynamic partition overwrite).
+    Landing a part again replaces that part alone, so the day's other lines stay.
+    Parquet keeps a line whole that has line breaks inside.
     """
-    (landed.select("dt", "value").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(path))
+    (landed.select("value", "dt", F.lit(part).alias("part")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "part").parquet(path))

@@ -52,42 +52,29 @@ def correct_new_flag_stream(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- unique visits
-VISIT_STATE = "done boolean"
+VISIT_STATE = "days array<int>"
+DAY_MS = 24 * 3600 * 1000
 
 
-def _first_visit(key, batches, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if not len(pdf):
-        return
-    last_arrival = int(pdf["arrived_ms"].max())
-    if not state.exists:
-        first = pdf.sort_values(["ts", "log_id"]).head(1)
-        state.update((True,))
-        yield first.drop(columns=["arrived_ms"])
-    state.setTimeoutTimestamp(max(last_arrival + VISIT_TTL_MS, state.getCurrentWatermarkMs() + 1))
-
-
-VISIT_TTL_MS = 24 * 3600 * 1000
+def _first_visits(key, batches, state):
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "log_id"])
+    day = pdf["ts"] // DAY_MS
+    seen = list(state.get[0]) if state.exists else []
+    new = ~day.duplicated() & ~day.isin(seen)
+    if new.any():
+        state.update((seen + [int(d) for d in day[new]],))
+        yield pdf[new]
 
 
 def unique_visits_stream(pages: DataFrame) -> DataFrame:
-    """First entry page per device and UTC day, emitted once; state per (device, day).
+    """First entry page to arrive per device and UTC day, emitted once.
 
-    The state of a (device, day) expires 24 hours of arrival time after it
-    was last touched.  The timer runs on the arrival-time watermark
-    (``arrived_at``, which only grows in stream order), so no page is ever
-    dropped as late.
+    Pages may come in any order and however late: there is no watermark that
+    could drop them.  The state is a device's visited days, four bytes each.
     """
-    entries = (pages.where(F.col("is_entry"))
-               .withColumn("visit_date", F.to_date(F.timestamp_millis("ts")))
-               .withColumn("arrived_ms", F.unix_millis("arrived_at"))
-               .withWatermark("arrived_at", "0 seconds"))
-    out_schema = StructType([f for f in entries.schema.fields if f.name != "arrived_ms"])
-    return entries.groupBy("mid", "visit_date").applyInPandasWithState(
-        _first_visit, out_schema, VISIT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    entries = pages.where(F.col("is_entry")).withColumn("visit_date", F.to_date(F.timestamp_millis("ts")))
+    return entries.groupBy("mid").applyInPandasWithState(
+        _first_visits, entries.schema, VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 # ---------------------------------------------------------------- bounces
