@@ -20,9 +20,10 @@ def write_stats(stats: DataFrame, path: str, transient: tuple[str, ...] = ()) ->
 
     Transient (in-flight only) fields are dropped; days present in this
     write replace the same days on disk (dynamic partition overwrite).
+    Adaptive execution splits a large day over several tasks.
     """
     df = with_day(stats.drop(*transient))
-    (df.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
 
 
@@ -34,12 +35,12 @@ def as_json_topic(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def write_topic(df: DataFrame, path: str, topic: str) -> None:
-    """Write rows as JSON lines to a fixed topic folder (a file-backed topic)."""
-    as_json_topic(df).write.mode("append").text(f"{path}/{topic}")
+def write_topic(df: DataFrame, path: str, topic: str, part: int) -> None:
+    """Write rows as JSON lines to a part of a topic folder; writing the part again replaces it."""
+    as_json_topic(df).write.mode("overwrite").text(f"{path}/{topic}/part={part}")
 
 
-def write_routed(routed: DataFrame, path: str) -> None:
-    """Write each routed fact to the topic its rule names (one folder per sink_table)."""
-    (routed.where(F.col("sink_type") == "kafka").select("sink_table", F.col("data").alias("value"))
-     .write.mode("append").partitionBy("sink_table").text(path))
+def write_routed(routed: DataFrame, path: str, part: int) -> None:
+    """Write each routed fact to a part of the topic its rule names (one folder per sink_table)."""
+    (routed.where(F.col("sink_type") == "kafka").select("sink_table", F.lit(part).alias("part"), F.col("data").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sink_table", "part").text(path))
