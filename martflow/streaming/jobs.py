@@ -125,6 +125,8 @@ def route_changes_job(raw_changes: DataFrame, read_rules, out: str, checkpoint:
     ``read_rules()`` returns the rule table as it is now; it is read again
     for every micro-batch, and each change uses the rule in force at its
     own ts.  Dimension rows are written before the facts of the same batch.
+    A record delivered again, in whatever later batch, is routed once: the state
+    keeps all ids.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         env = chg.normalize_changes(df).persist()
@@ -140,7 +142,7 @@ def route_changes_job(raw_changes: DataFrame, read_rules, out: str, checkpoint:
         routed.unpersist()
         env.unpersist()
 
-    return start(raw_changes, "route_changes", sink, checkpoint, trigger)
+    return start(raw_changes.dropDuplicates(["change_id"]), "route_changes", sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- trade

@@ -99,3 +99,10 @@ def test_late_and_unordered_visits_are_kept(spark, run_in_steps):
               log_lines(spark, [log("a", t + 9)])]
     out = run_in_steps(frames, jobs.unique_visits_job)
     assert sorted((r.mid, str(r.visit_date)) for r in spark.read.parquet(out).collect()) == [("a", "2026-03-02"), ("a", "2026-03-03"), ("b", "2026-03-02")]
+
+
+def test_a_change_delivered_again_is_routed_once(spark, run_in_steps):
+    rename = change(5, "base_trademark", "u", {"id": 1, "tm_name": "new"})
+    frames = [changes(spark, [rename]), changes(spark, [rename, change(6, "base_trademark", "u", {"id": 1, "tm_name": "newest"})])]
+    out = run_in_steps(frames, lambda raw, out, checkpoint: jobs.route_changes_job(raw, lambda: _rules(spark), out, checkpoint))
+    assert sorted(r.change_id for r in spark.read.parquet(f"{out}/rows").collect()) == [5, 6]
