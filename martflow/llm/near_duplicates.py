@@ -10,10 +10,10 @@ many darts are drawn as fill the coordinates, however long the text.
 
 Signatures are cut into bands, and texts that share a band meet in a bucket.  In
 a large bucket the texts are first compared with one of them, which takes out
-those like it.  What is left is compared in blocks of bounded size, each pair in
-some block, and a block yields no more than a tree of its strongest links: it
-joins the same texts as all links would.  So no bucket is cut off and none yields
-all its pairs.  Links near the threshold are settled by the exact similarity of
+those like it; they still meet the texts that stay and may be like them.  What is
+left is compared in blocks of bounded size, each pair in some block, and a block
+yields no more than a few trees of its strongest links, which join the texts that
+all links would.  So no bucket is cut off and none yields all its pairs.  Links near the threshold are settled by the exact similarity of
 the shingle sets.
 """
 
@@ -42,6 +42,8 @@ MARGIN = 0.1
 BLOCK = 128
 #: How often a large bucket gives up those like one of its texts before it is cut into blocks.
 LEADERS = 4
+#: Further spanning forests that a block yields where links need an exact check.
+SPARE = 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _CELLS = 1 << 19
 
@@ -143,22 +145,42 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["bucket"], batch["node"], batch["leader"], pa.array(likeness)], ["bucket", "node", "leader", "likeness"])
 
 
-def strongest_links(found: np.ndarray, least: float) -> list[tuple[int, int, float]]:
-    """Maximum spanning forest of the rows by their likeness, without links under ``least``."""
-    best, source, links = (found == found[0]).mean(axis=1), np.zeros(len(found), np.int64), []
-    best[0] = -1  # -1: already in the tree
-    for _ in range(len(found) - 1):
+def _forest(like: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+    """Maximum spanning forest of a likeness matrix, without links under ``least``."""
+    best, source, links = like[0].copy(), np.zeros(len(like), np.int64), []
+    best[0] = -2  # -2: already in the tree
+    for _ in range(len(like) - 1):
         new = int(best.argmax())
         if best[new] >= least:
             links.append((new, int(source[new]), float(best[new])))
-        best[new] = -1
-        likeness = (found == found[new]).mean(axis=1)
-        closer = (likeness > best) & (best >= 0)
-        best[closer], source[closer] = likeness[closer], new
+        best[new] = -2
+        closer = (like[new] > best) & (best > -2)
+        best[closer], source[closer] = like[new][closer], new
     return links
 
 
-def _block_links(least: float):
+def strongest_links(found: np.ndarray, least: float, sure: float) -> list[tuple[int, int, float]]:
+    """Links of ``least`` or more that keep together what all such links would.
+
+    These are a maximum spanning forest and, while it has links under ``sure``,
+    which an exact check may refute, up to ``SPARE`` more forests of the links
+    not yet taken.  So texts come apart only if all the strongest links between
+    them are refuted, and the number of links grows with that of the texts.
+    """
+    like = np.stack([(found == row).mean(axis=1) for row in found]) if len(found) else np.zeros((0, 0))
+    links = []
+    for _ in range(1 + SPARE if len(found) > 1 else 0):
+        new = _forest(like, least)
+        links += new
+        if all(likeness >= sure for _, _, likeness in new):
+            break
+        for i, j, likeness in new:
+            if likeness < sure:
+                like[i, j] = like[j, i] = -1
+    return list(dict.fromkeys(links))
+
+
+def _block_links(least: float, sure: float):
     """Links within each run of rows that agree in ``bucket``, ``x`` and ``y``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -171,7 +193,7 @@ def _block_links(least: float):
             bounds = starts.tolist() if batch else [*starts.tolist(), len(rows)]  # the last run may go on in the next batch
             held = rows.slice(bounds[-1]).combine_chunks().to_batches()[0] if batch else None
             nodes, found = rows["node"].to_numpy(), _signatures(rows, "one")
-            links = [(int(nodes[a + i]), int(nodes[a + j]), like) for a, b in zip(bounds, bounds[1:]) for i, j, like in strongest_links(found[a:b], least)]
+            links = [(int(nodes[a + i]), int(nodes[a + j]), like) for a, b in zip(bounds, bounds[1:]) for i, j, like in strongest_links(found[a:b], least, sure)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["node", "leader", "likeness"])
 
     return run
@@ -196,6 +218,27 @@ def _settle(close: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
     return pairs.select("node", "leader", (shared / (F.size("a") + F.size("b") - shared) >= threshold).alias("exact"))
 
 
+def _compare_blocks(placed: DataFrame, threshold: float) -> DataFrame:
+    """Likely links within each block ``bucket, x, y``, as ``node, leader, likeness``."""
+    runs = placed.select("bucket", "x", "y", "node", "one").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+    return runs.mapInArrow(_block_links(threshold - MARGIN, threshold + MARGIN), "node long, leader long, likeness double")
+
+
+def _links_to_taken(judged: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Likely links between the texts that a leader takes out of its bucket and those that stay.
+
+    Jaccard distances obey the triangle inequality, so a text that stays can only
+    be like one taken out if it is at most twice the threshold's distance from the leader.
+    """
+    near = judged.where(F.col("likeness") >= 2 * threshold - 1 - MARGIN).withColumn("taken", F.col("likeness") >= threshold)
+    sizes = near.groupBy("bucket").agg(F.count_if("taken").alias("out"), F.count_if(~F.col("taken")).alias("stay")).where("out > 0 and stay > 0")
+    parts = {c: F.ceil(F.col(c) / BLOCK).cast("int") for c in ("out", "stay")}
+    every = {c: F.sequence(F.lit(0), n - 1) for c, n in parts.items()}
+    own = {c: F.array(F.pmod(F.xxhash64("node"), n).cast("int")) for c, n in parts.items()}
+    rows = near.join(sizes, "bucket").withColumn("x", F.explode(F.when(F.col("taken"), own["out"]).otherwise(every["out"])))
+    return _compare_blocks(rows.withColumn("y", F.explode(F.when(F.col("taken"), every["stay"]).otherwise(own["stay"]))).join(known, "node"), threshold)
+
+
 def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
     """Pairs ``a, b`` of nodes that join all similar texts; a node stands for all texts of one signature."""
     spark = sketches.sparkSession
@@ -222,6 +265,7 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
         pairs = large.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader").select("bucket", "node", "leader", "one", "other")
         judged = stage(spark, pairs.mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
         found.append(judged.where(F.col("likeness") >= threshold).select("node", "leader", "likeness"))
+        found.append(_links_to_taken(judged, known, threshold))
         left = judged.where(F.col("likeness") < threshold).select("bucket", "node")
         sizes = stage(spark, left.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-sizes")
         members = stage(spark, members.where(F.col("n") <= BLOCK).unionByName(left.join(sizes, "bucket")), "bucket-members")
@@ -230,8 +274,7 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     placed = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
     placed = placed.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node").join(known, "node")
-    runs = placed.select("bucket", "x", "y", "node", "one").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
-    found.append(runs.mapInArrow(_block_links(threshold - MARGIN), "node long, leader long, likeness double"))
+    found.append(_compare_blocks(placed, threshold))
     links = stage(spark, reduce(DataFrame.union, found).distinct(), "likely-links")
 
     close = links.where(F.abs(F.col("likeness") - threshold) <= MARGIN)

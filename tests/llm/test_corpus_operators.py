@@ -140,12 +140,8 @@ def test_polynomial_fingerprints_compose():
         assert exact_duplicates.combine(first, cut, second) == exact_duplicates.fingerprint(data)
 
 
-def test_near_duplicates_equal_brute_force(docs, spark):
-    base = [prose(s, 80).split() for s in range(6)]
-    rows = [(1000 + 50 * s + k, " ".join(w if j != 3 * k else "edit" for j, w in enumerate(b))) for s, b in enumerate(base) for k in range(20)]
-    extra = spark.createDataFrame(rows, "doc_id long, text string")
-    every = docs.select("doc_id", "text").where("doc_id is not null").union(extra)
-    texts = {r.doc_id: (r.text or "").split() for r in every.collect()}
+def plain_classes(texts):
+    """Smallest id of each text's class, from the similarity of all pairs."""
     sets = {i: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else {()} for i, w in texts.items()}
     label = {i: i for i in sets}
     for a in sorted(sets):
@@ -153,16 +149,43 @@ def test_near_duplicates_equal_brute_force(docs, spark):
             if a < b and label[a] != label[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {i: new if x == old else x for i, x in label.items()}
+    return label
+
+
+def test_near_duplicates_equal_brute_force(docs, spark):
+    base = [prose(s, 80).split() for s in range(6)]
+    rows = [(1000 + 50 * s + k, " ".join(w if j != 3 * k else "edit" for j, w in enumerate(b))) for s, b in enumerate(base) for k in range(20)]
+    extra = spark.createDataFrame(rows, "doc_id long, text string")
+    every = docs.select("doc_id", "text").where("doc_id is not null").union(extra)
+    label = plain_classes({r.doc_id: (r.text or "").split() for r in every.collect()})
     assert {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(every).collect()} == label
     left = near_duplicates.drop_near_duplicates(docs)
     assert left.columns == docs.columns and left.where("doc_id in (1, 2, 3, 4)").count() == left.where("doc_id = 5").count() == 1
 
 
+def test_texts_like_a_single_member_of_a_large_group_join_it(spark):
+    base, texts = prose(7).split(), {}
+    for k in range(480):  # one changed word each; every eighth has a follower with two more
+        texts[k] = [f"new{k}" if j == k % 120 else w for j, w in enumerate(base)]
+        if k % 8 == 0:
+            texts[1000 + k] = [f"more{k}" if j in ((k + 40) % 120, (k + 80) % 120) else w for j, w in enumerate(texts[k])]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(rows).collect()} == plain_classes(texts)
+
+
+def test_refuted_links_have_others_to_spare():
+    one = np.arange(near_duplicates.COORDINATES)
+    two, three = one.copy(), one.copy()
+    two[:40], three[20:70] = -1, -2
+    links = near_duplicates.strongest_links(np.array([one, two, three]), 0.7, 0.9)
+    assert {frozenset(link[:2]) for link in links} == {frozenset(p) for p in ((0, 1), (0, 2), (1, 2))}
+
+
 def test_strongest_links_span_each_group():
     rng = np.random.default_rng(5)
     one, two = rng.integers(0, 9999, (2, near_duplicates.COORDINATES))
     found = np.array([one, one, two, one, two])
-    assert sorted(len({i, j} & {0, 1, 3}) for i, j, _ in near_duplicates.strongest_links(found, 0.7)) == [0, 2, 2]
+    assert sorted(len({i, j} & {0, 1, 3}) for i, j, _ in near_duplicates.strongest_links(found, 0.7, 0.9)) == [0, 2, 2]
 
 
 def test_surrogates(spark):
