@@ -10,11 +10,12 @@ many darts are drawn as fill the coordinates, however long the text.
 
 Signatures are cut into bands, and texts that share a band meet in a bucket.  In
 a large bucket the texts are first compared with one of them, which takes out
-those like it; they still meet the texts that stay and may be like them.  What is
-left is compared in blocks of bounded size, each pair in some block, and a block
-yields no more than a few trees of its strongest links, which join the texts that
-all links would.  So no bucket is cut off and none yields all its pairs.  Links near the threshold are settled by the exact similarity of
-the shingle sets.
+those like it.  What is left is compared in blocks of bounded size, each pair in
+some block, and a block yields no more than a few trees of its strongest links,
+which join the texts that all links would.  In the end the texts taken out meet
+those that may be like them but that no links have joined to their leader.  So no
+bucket is cut off and none yields all its pairs.  Links near the threshold are
+settled by the exact similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -224,23 +225,42 @@ def _compare_blocks(placed: DataFrame, threshold: float) -> DataFrame:
     return runs.mapInArrow(_block_links(threshold - MARGIN, threshold + MARGIN), "node long, leader long, likeness double")
 
 
-def _links_to_taken(judged: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Likely links between the texts that a leader takes out of its bucket and those that stay.
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs`` with a flag ``apart``: no links join ``node`` and ``leader`` yet."""
+    own, other = classes.select("node", F.col("first").alias("own")), classes.select(F.col("node").alias("leader"), F.col("first").alias("other"))
+    joined = F.col("own").isNotNull() & F.col("own").eqNullSafe(F.col("other"))
+    return pairs.join(own, "node", "left").join(other, "leader", "left").withColumn("apart", ~joined).drop("own", "other")
 
-    Jaccard distances obey the triangle inequality, so a text that stays can only
-    be like one taken out if it is at most twice the threshold's distance from the leader.
+
+def _links_to_taken(judged: DataFrame, classes: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Likely links between texts that a leader took out of its bucket and those that are still apart from it.
+
+    Jaccard distances obey the triangle inequality, so a text can only be like
+    one taken out if it is at most twice the threshold's distance from the leader.
     """
-    near = judged.where(F.col("likeness") >= 2 * threshold - 1 - MARGIN).withColumn("taken", F.col("likeness") >= threshold)
-    sizes = near.groupBy("bucket").agg(F.count_if("taken").alias("out"), F.count_if(~F.col("taken")).alias("stay")).where("out > 0 and stay > 0")
-    parts = {c: F.ceil(F.col(c) / BLOCK).cast("int") for c in ("out", "stay")}
-    every = {c: F.sequence(F.lit(0), n - 1) for c, n in parts.items()}
-    own = {c: F.array(F.pmod(F.xxhash64("node"), n).cast("int")) for c, n in parts.items()}
-    rows = near.join(sizes, "bucket").withColumn("x", F.explode(F.when(F.col("taken"), own["out"]).otherwise(every["out"])))
-    return _compare_blocks(rows.withColumn("y", F.explode(F.when(F.col("taken"), every["stay"]).otherwise(own["stay"]))).join(known, "node"), threshold)
+    near = _apart(judged.where(F.col("likeness") >= 2 * threshold - 1 - MARGIN), classes)
+    near = near.select(F.xxhash64("bucket", "leader").alias("bucket"), "node", "apart", (F.col("likeness") >= threshold).alias("taken"))
+    sizes = near.groupBy("bucket").agg(*(F.ceil(F.count_if(c) / BLOCK).cast("int").alias(f"{c}_blocks") for c in ("apart", "taken")))
+    rows = stage(judged.sparkSession, near.join(sizes.where("apart_blocks > 0 and taken_blocks > 0"), "bucket"), "texts-apart")
+    own = {c: F.pmod(F.xxhash64("node"), f"{c}_blocks").cast("int") for c in ("apart", "taken")}
+    every = {c: F.explode(F.sequence(F.lit(0), F.col(f"{c}_blocks") - 1)) for c in own}
+    placed = rows.where("apart").select("bucket", "node", own["apart"].alias("x"), every["taken"].alias("y"))
+    placed = placed.union(rows.where("taken").select("bucket", "node", every["apart"].alias("x"), own["taken"].alias("y")))
+    found = stage(judged.sparkSession, _compare_blocks(placed.join(known, "node"), threshold).distinct(), "links-to-taken")
+    return _apart(found.where("node != leader"), classes).where("apart").select("node", "leader", "likeness")
+
+
+def _confirmed(links: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of the likely links that are similar, by the exact similarity where the estimate is close."""
+    close = links.where(F.abs(F.col("likeness") - threshold) <= MARGIN)
+    sure = links.where(F.col("likeness") > threshold + MARGIN).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    if not close.isEmpty():
+        sure = sure.union(_settle(close, sketches, texts, threshold).where("exact").select("node", "leader"))
+    return stage(links.sparkSession, sure, "near-links")
 
 
-def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
-    """Pairs ``a, b`` of nodes that join all similar texts; a node stands for all texts of one signature."""
+def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame | None:
+    """First text of the class of each node with links, as ``node, first``; a node stands for all texts of one signature."""
     spark = sketches.sparkSession
     banded = sketches.select("node", F.explode("bands").alias("bucket"))
     several = stage(spark, banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket"), "shared-buckets")
@@ -254,7 +274,7 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     nodes = stage(spark, members.select("node").distinct(), "bucket-nodes")
     known = stage(spark, sketches.where(likely_in(nodes, "node")("node")).join(nodes, "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
 
-    found, other = [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
+    found, rounds, other = [], [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
     # The smallest node after a bitwise turn that depends on the bucket leads; the turn undoes itself.
     turned = F.col("node").bitwiseXOR(F.col("bucket"))
     for _ in range(LEADERS):
@@ -265,7 +285,7 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
         pairs = large.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader").select("bucket", "node", "leader", "one", "other")
         judged = stage(spark, pairs.mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
         found.append(judged.where(F.col("likeness") >= threshold).select("node", "leader", "likeness"))
-        found.append(_links_to_taken(judged, known, threshold))
+        rounds.append(judged)
         left = judged.where(F.col("likeness") < threshold).select("bucket", "node")
         sizes = stage(spark, left.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-sizes")
         members = stage(spark, members.where(F.col("n") <= BLOCK).unionByName(left.join(sizes, "bucket")), "bucket-members")
@@ -277,11 +297,14 @@ def _links(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     found.append(_compare_blocks(placed, threshold))
     links = stage(spark, reduce(DataFrame.union, found).distinct(), "likely-links")
 
-    close = links.where(F.abs(F.col("likeness") - threshold) <= MARGIN)
-    sure = links.where(F.col("likeness") > threshold + MARGIN).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    if not close.isEmpty():
-        sure = sure.union(_settle(close, sketches, texts, threshold).where("exact").select("node", "leader"))
-    return stage(spark, sure, "near-links")
+    links = _confirmed(links, sketches, texts, threshold)
+    classes = _spread_least(links, firsts)
+    if rounds:
+        more = stage(spark, _links_to_taken(reduce(DataFrame.union, rounds), classes, known, threshold), "likely-links")
+        more = _confirmed(more, sketches, texts, threshold)
+        if not more.isEmpty():
+            classes = _spread_least(links.union(more), firsts)
+    return classes
 
 
 def _spread_least(links: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -313,10 +336,9 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     sketches = stage(spark, texts.mapInArrow(_sketched, "doc_id long, text_key long, node long, bands array<long>, signature binary"), "signatures")
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("class_id"), F.col("text_key").alias("class_key"))
     firsts = stage(spark, sketches.groupBy("node").agg(F.min(first).alias("first")), "first-documents")
-    links = _links(sketches, texts, threshold)
-    if links is not None:
-        least = _spread_least(links, firsts).withColumnRenamed("first", "least")
-        firsts = stage(spark, firsts.join(least, "node", "left").select("node", F.coalesce("least", "first").alias("first")), "classes")
+    classes = _classes(sketches, texts, firsts, threshold)
+    if classes is not None:
+        firsts = stage(spark, firsts.join(classes.withColumnRenamed("first", "least"), "node", "left").select("node", F.coalesce("least", "first").alias("first")), "classes")
     found = sketches.select("doc_id", "text_key", "node").join(firsts, "node").select("doc_id", "text_key", "first.*")
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))
     return found.select("doc_id", "text_key", "class_id", kept.alias("kept"))
