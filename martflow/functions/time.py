@@ -27,10 +27,6 @@ def timestamp_to_ms(c) -> Column:
     return F.unix_millis(F.col(c) if isinstance(c, str) else c)
 
 
-def text_time_to_ms(c) -> Column:
-    return timestamp_to_ms(parse_text_time(c))
-
-
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, as INT."""
     return ((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("int")
