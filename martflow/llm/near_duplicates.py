@@ -11,17 +11,18 @@ many darts are drawn as fill the coordinates, however long the text.
 Signatures are cut into bands, and texts that share a band meet in a bucket.  In
 a large bucket the texts are first compared with one of them, which takes out
 those like it.  What is left is compared in blocks of bounded size, each pair in
-some block, and a block yields no more than a few trees of its strongest links,
-which join the texts that all links would.  In the end the texts taken out meet
-those that may be like them but that no links have joined to their leader.  So no
-bucket is cut off and none yields all its pairs.  Links near the threshold are
-settled by the exact similarity of the shingle sets.
+some block, and a block yields no more than a few trees of its strongest links.
+Then the texts taken out meet those that may be like them but that no links have
+joined to their leader.  Links near the threshold are settled by the exact
+similarity of the shingle sets.  Where that leaves texts of a block apart that have
+further likely links, the shingle sets themselves are compared within the block.
+So no bucket is cut off and none yields all its pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import chain
 
@@ -160,15 +161,20 @@ def _forest(like: np.ndarray, least: float) -> list[tuple[int, int, float]]:
     return links
 
 
+def _likenesses(found: np.ndarray) -> np.ndarray:
+    """Estimated similarity of all pairs of signatures."""
+    return np.stack([(found == row).mean(axis=1) for row in found]) if len(found) else np.zeros((0, 0))
+
+
 def strongest_links(found: np.ndarray, least: float, sure: float) -> list[tuple[int, int, float]]:
-    """Links of ``least`` or more that keep together what all such links would.
+    """The strongest of the links of ``least`` or more.
 
     These are a maximum spanning forest and, while it has links under ``sure``,
     which an exact check may refute, up to ``SPARE`` more forests of the links
-    not yet taken.  So texts come apart only if all the strongest links between
-    them are refuted, and the number of links grows with that of the texts.
+    not yet taken.  So the number of links grows with that of the texts.  If all
+    links between two texts are refuted, ``unchecked`` names them if they have others.
     """
-    like = np.stack([(found == row).mean(axis=1) for row in found]) if len(found) else np.zeros((0, 0))
+    like = _likenesses(found)
     links = []
     for _ in range(1 + SPARE if len(found) > 1 else 0):
         new = _forest(like, least)
@@ -181,8 +187,35 @@ def strongest_links(found: np.ndarray, least: float, sure: float) -> list[tuple[
     return list(dict.fromkeys(links))
 
 
-def _block_links(least: float, sure: float):
-    """Links within each run of rows that agree in ``bucket``, ``x`` and ``y``."""
+def unchecked(found: np.ndarray, links: list[tuple[int, int, float]], least: float, sure: float) -> list[int]:
+    """Texts with a link of ``least`` or more that is not among the strongest ``links`` and that links of ``sure`` don't make needless."""
+    if all(likeness >= sure for _, _, likeness in links):
+        return []
+    linked = np.unique([link[:2] for link in links])
+    like, group = _likenesses(found[linked]), np.arange(len(linked))
+    for i, j, likeness in links:
+        i, j = np.searchsorted(linked, (i, j))
+        like[i, j] = like[j, i] = -1
+        if likeness >= sure:
+            group[group == group[i]] = group[j]
+    return linked[((like >= least) & (group[:, None] != group)).any(axis=1)].tolist()
+
+
+def similarities(sets: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of all pairs of sets without repeated elements."""
+    sizes = np.array([len(s) for s in sets])
+    bounds = offsets(sizes)
+    elements, place = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.zeros((len(sets), len(sets)))
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        own = np.zeros(len(elements), bool)
+        own[place[a:b]] = True
+        shared[i] = np.diff(offsets(own[place])[bounds])
+    return shared / np.maximum(1, sizes[:, None] + sizes - shared)
+
+
+def _by_block(judge: Callable[[pa.Table], list[tuple]], kinds: dict[str, pa.DataType]):
+    """What ``judge`` finds in each run of rows that agree in ``bucket``, ``x`` and ``y``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
@@ -193,36 +226,80 @@ def _block_links(least: float, sure: float):
             starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
             bounds = starts.tolist() if batch else [*starts.tolist(), len(rows)]  # the last run may go on in the next batch
             held = rows.slice(bounds[-1]).combine_chunks().to_batches()[0] if batch else None
-            nodes, found = rows["node"].to_numpy(), _signatures(rows, "one")
-            links = [(int(nodes[a + i]), int(nodes[a + j]), like) for a, b in zip(bounds, bounds[1:]) for i, j, like in strongest_links(found[a:b], least, sure)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["node", "leader", "likeness"])
+            found = [row for a, b in zip(bounds, bounds[1:]) if b - a > 1 for row in judge(rows.slice(a, b - a))]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], t) for i, t in enumerate(kinds.values())], list(kinds))
 
     return run
 
 
+def _likely_links(least: float, sure: float):
+    """A block's strongest links; then, without ``leader``, its texts that have further ones."""
+    def judge(rows: pa.Table) -> list[tuple]:
+        nodes, found, block = rows["node"].to_pylist(), _signatures(rows, "one"), [rows[c][0].as_py() for c in ("bucket", "x", "y")]
+        links = strongest_links(found, least, sure)
+        return [(nodes[i], nodes[j], like, None, None, None) for i, j, like in links] + [(nodes[i], None, None, *block) for i in unchecked(found, links, least, sure)]
+
+    return judge
+
+
+def _exact_links(threshold: float):
+    """Links that join those classes of a block that have similar texts in it."""
+    def judge(rows: pa.Table) -> list[tuple]:
+        nodes, own = rows["node"].to_pylist(), rows["class"].to_numpy()
+        like = similarities([np.asarray(s.values) for s in rows["shingles"]])
+        return [(nodes[i], nodes[j]) for i, j, _ in _forest(np.where(own[:, None] == own, -1, like), threshold)]
+
+    return judge
+
+
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s.view(np.int64) for s, _ in shingle_sets(batch["text"].to_pylist())]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
+def _shingles_of(needed: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Shingle set of a text of each ``node`` in ``needed``, as ``node, shingles``."""
+    spark = needed.sparkSession
+    where = stage(spark, sketches.join(needed.distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("at")).select("node", "at.*"), "close-texts")
+    found = join_texts(texts, where).select("node", "text")
+    return stage(spark, found.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), "close-shingles")
+
+
 def _settle(close: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Exact similarity of the pairs in ``close`` (``node, leader``), as ``node, leader, exact``."""
-    spark = close.sparkSession
-    close = stage(spark, close.select("node", "leader").distinct(), "close-pairs")
-    needed = close.select("node").union(close.select("leader")).distinct()
-    where = stage(spark, sketches.join(needed, "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("at")).select("node", "at.*"), "close-texts")
-    found = join_texts(texts, where).select("node", "text")
-    sets = stage(spark, found.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), "close-shingles")
+    close = stage(close.sparkSession, close.select("node", "leader").distinct(), "close-pairs")
+    sets = _shingles_of(close.select("node").union(close.select("leader")), sketches, texts)
     pairs = close.join(sets.withColumnRenamed("shingles", "a"), "node").join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("b")), "leader")
     shared = F.size(F.array_intersect("a", "b"))
     return pairs.select("node", "leader", (shared / (F.size("a") + F.size("b") - shared) >= threshold).alias("exact"))
 
 
-def _compare_blocks(placed: DataFrame, threshold: float) -> DataFrame:
-    """Likely links within each block ``bucket, x, y``, as ``node, leader, likeness``."""
-    runs = placed.select("bucket", "x", "y", "node", "one").repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
-    return runs.mapInArrow(_block_links(threshold - MARGIN, threshold + MARGIN), "node long, leader long, likeness double")
+def _in_blocks(placed: DataFrame) -> DataFrame:
+    """The rows of each block ``bucket, x, y`` one after another."""
+    return placed.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+
+
+def _compare_blocks(placed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Likely links within each block, as ``node, leader, likeness``, and texts with further ones, as ``bucket, x, y, node``."""
+    kinds = {"node": pa.int64(), "leader": pa.int64(), "likeness": pa.float64(), "bucket": pa.int64(), "x": pa.int32(), "y": pa.int32()}
+    runs = _in_blocks(placed.select("bucket", "x", "y", "node", "one"))
+    found = runs.mapInArrow(_by_block(_likely_links(threshold - MARGIN, threshold + MARGIN), kinds), "node long, leader long, likeness double, bucket long, x int, y int")
+    found = stage(placed.sparkSession, found, "block-links")
+    return found.where("leader is not null").select("node", "leader", "likeness"), found.where("leader is null").select("bucket", "x", "y", "node")
+
+
+def _links_left(further: DataFrame, classes: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` that join classes by the exact similarity of all texts of a block that have further likely links."""
+    spark = further.sparkSession
+    own = F.when(F.col("first").isNull(), F.xxhash64("node")).otherwise(F.xxhash64("first"))
+    further = further.join(classes, "node", "left").select("bucket", "x", "y", "node", own.alias("class"))
+    several = further.groupBy("bucket", "x", "y").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").drop("low", "high")
+    further = stage(spark, further.join(several, ["bucket", "x", "y"]), "texts-left")
+    if further.isEmpty():
+        return spark.createDataFrame([], "a long, b long")
+    runs = _in_blocks(further.join(_shingles_of(further.select("node"), sketches, texts), "node"))
+    return stage(spark, runs.mapInArrow(_by_block(_exact_links(threshold), {"a": pa.int64(), "b": pa.int64()}), "a long, b long"), "links-left")
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -232,8 +309,8 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(own, "node", "left").join(other, "leader", "left").withColumn("apart", ~joined).drop("own", "other")
 
 
-def _links_to_taken(judged: DataFrame, classes: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Likely links between texts that a leader took out of its bucket and those that are still apart from it.
+def _links_to_taken(judged: DataFrame, classes: DataFrame, known: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Likely links between texts that a leader took out of its bucket and those that are still apart from it, and texts with further ones.
 
     Jaccard distances obey the triangle inequality, so a text can only be like
     one taken out if it is at most twice the threshold's distance from the leader.
@@ -246,8 +323,8 @@ def _links_to_taken(judged: DataFrame, classes: DataFrame, known: DataFrame, thr
     every = {c: F.explode(F.sequence(F.lit(0), F.col(f"{c}_blocks") - 1)) for c in own}
     placed = rows.where("apart").select("bucket", "node", own["apart"].alias("x"), every["taken"].alias("y"))
     placed = placed.union(rows.where("taken").select("bucket", "node", every["apart"].alias("x"), own["taken"].alias("y")))
-    found = stage(judged.sparkSession, _compare_blocks(placed.join(known, "node"), threshold).distinct(), "links-to-taken")
-    return _apart(found.where("node != leader"), classes).where("apart").select("node", "leader", "likeness")
+    found, further = _compare_blocks(placed.distinct().join(known, "node"), threshold)
+    return _apart(found.distinct(), classes).where("apart").select("node", "leader", "likeness"), further
 
 
 def _confirmed(links: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -294,17 +371,20 @@ def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     placed = members.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
     placed = placed.select("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"), "node").join(known, "node")
-    found.append(_compare_blocks(placed, threshold))
+    likely, further = _compare_blocks(placed, threshold)
+    found.append(likely)
     links = stage(spark, reduce(DataFrame.union, found).distinct(), "likely-links")
 
     links = _confirmed(links, sketches, texts, threshold)
     classes = _spread_least(links, firsts)
     if rounds:
-        more = stage(spark, _links_to_taken(reduce(DataFrame.union, rounds), classes, known, threshold), "likely-links")
-        more = _confirmed(more, sketches, texts, threshold)
+        more, others = _links_to_taken(reduce(DataFrame.union, rounds), classes, known, threshold)
+        more, further = _confirmed(stage(spark, more, "likely-links"), sketches, texts, threshold), further.union(others)
         if not more.isEmpty():
-            classes = _spread_least(links.union(more), firsts)
-    return classes
+            links = links.union(more)
+            classes = _spread_least(links, firsts)
+    more = _links_left(further, classes, sketches, texts, threshold)
+    return classes if more.isEmpty() else _spread_least(links.union(more), firsts)
 
 
 def _spread_least(links: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -173,6 +173,17 @@ def test_texts_like_a_single_member_of_a_large_group_join_it(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(rows).collect()} == plain_classes(texts)
 
 
+def test_a_text_with_one_similar_text_among_many_nearly_similar_joins_it(spark):
+    base = [f"word{i}" for i in range(204)]
+    edited = lambda places, name: [f"{name}{i}" if i in places else w for i, w in enumerate(base)]
+    # An edit changes five shingles, at the very end three; so 23 of 200 differ from the outlier, one too many, but 22 in text 99.
+    texts = {k: edited({10 + k}, f"new{k}x") for k in range(99)} | {99: edited({134}, "new99x"), 200: edited({130, 150, 170, 201}, "other")}
+    label = plain_classes(texts)
+    assert label[200] == 0 and plain_classes({k: w for k, w in texts.items() if k != 99})[200] == 200
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(rows).collect()} == label
+
+
 def test_refuted_links_have_others_to_spare():
     one = np.arange(near_duplicates.COORDINATES)
     two, three = one.copy(), one.copy()
