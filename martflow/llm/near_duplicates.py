@@ -309,20 +309,28 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(own, "node", "left").join(other, "leader", "left").withColumn("apart", ~joined).drop("own", "other")
 
 
+def _facing(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Blocks ``bucket, x, y, node`` in which each text of a bucket with the flag ``one`` meets each with the flag ``other``."""
+    rows = rows.where(f"{one}_blocks > 0 and {other}_blocks > 0").withColumn("bucket", F.xxhash64("bucket", F.lit(one)))
+    own = {c: F.pmod(F.xxhash64("node"), f"{c}_blocks").cast("int") for c in (one, other)}
+    every = {c: F.explode(F.sequence(F.lit(0), F.col(f"{c}_blocks") - 1)) for c in own}
+    placed = rows.where(one).select("bucket", "node", own[one].alias("x"), every[other].alias("y"))
+    return placed.union(rows.where(other).select("bucket", "node", every[one].alias("x"), own[other].alias("y")))
+
+
 def _links_to_taken(judged: DataFrame, classes: DataFrame, known: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Likely links between texts that a leader took out of its bucket and those that are still apart from it, and texts with further ones.
 
     Jaccard distances obey the triangle inequality, so a text can only be like
     one taken out if it is at most twice the threshold's distance from the leader.
+    A text taken out may prove to be apart from the leader itself; it meets all of these.
     """
-    near = _apart(judged.where(F.col("likeness") >= 2 * threshold - 1 - MARGIN), classes)
+    near = _apart(judged.where(F.col("likeness") >= 2 * (threshold - MARGIN) - 1), classes)
     near = near.select(F.xxhash64("bucket", "leader").alias("bucket"), "node", "apart", (F.col("likeness") >= threshold).alias("taken"))
-    sizes = near.groupBy("bucket").agg(*(F.ceil(F.count_if(c) / BLOCK).cast("int").alias(f"{c}_blocks") for c in ("apart", "taken")))
+    near = near.withColumns({"refuted": F.expr("apart and taken"), "joined": F.expr("not apart and not taken")})
+    sizes = near.groupBy("bucket").agg(*(F.ceil(F.count_if(c) / BLOCK).cast("int").alias(f"{c}_blocks") for c in ("apart", "taken", "refuted", "joined")))
     rows = stage(judged.sparkSession, near.join(sizes.where("apart_blocks > 0 and taken_blocks > 0"), "bucket"), "texts-apart")
-    own = {c: F.pmod(F.xxhash64("node"), f"{c}_blocks").cast("int") for c in ("apart", "taken")}
-    every = {c: F.explode(F.sequence(F.lit(0), F.col(f"{c}_blocks") - 1)) for c in own}
-    placed = rows.where("apart").select("bucket", "node", own["apart"].alias("x"), every["taken"].alias("y"))
-    placed = placed.union(rows.where("taken").select("bucket", "node", every["apart"].alias("x"), own["taken"].alias("y")))
+    placed = _facing(rows, "apart", "taken").union(_facing(rows, "refuted", "joined"))
     found, further = _compare_blocks(placed.distinct().join(known, "node"), threshold)
     return _apart(found.distinct(), classes).where("apart").select("node", "leader", "likeness"), further
 
@@ -361,7 +369,7 @@ def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold
         leaders = stage(spark, large.groupBy("bucket").agg(F.min(turned).alias("low")).select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("leader")), "bucket-leaders")
         pairs = large.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader").select("bucket", "node", "leader", "one", "other")
         judged = stage(spark, pairs.mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
-        found.append(judged.where(F.col("likeness") >= threshold).select("node", "leader", "likeness"))
+        found.append(judged.where(F.col("likeness") >= threshold - MARGIN).select("node", "leader", "likeness"))
         rounds.append(judged)
         left = judged.where(F.col("likeness") < threshold).select("bucket", "node")
         sizes = stage(spark, left.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-sizes")
