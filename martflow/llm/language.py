@@ -86,14 +86,16 @@ class LanguageFilter:
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 20_000, typical: int = 20_000, rival: float = 4.0) -> LanguageFilter:
     """Build the filter from rows whose language is given.
 
-    ``sample`` bounds how many documents are read for it, chosen by a hash of
-    their text.  A sequence is typical of a language if its share there is at
+    ``sample`` bounds about how many documents of each language are learnt from,
+    chosen by a hash of their text.  A rare language is learnt from all it has, and
+    every one from the text with the least hash at least.  A sequence is typical of a language if its share there is at
     least 1/``rival`` of its share in any other; each language keeps its
     ``typical`` most frequent ones, which bounds what reaches the driver.
     """
     rows = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"), docs[lang].cast("string").alias("lang")).where("lang is not null")
-    share = min(1.0, sample / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = rows.withColumn("spot", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
+    bounds = rows.groupBy("lang").agg(F.greatest(F.min("spot"), F.ceil(sample * 1_000_000 / F.count("*")) - 1).alias("last"))
+    rows = rows.join(F.broadcast(bounds), "lang").where("spot <= last").select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

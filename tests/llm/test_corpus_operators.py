@@ -83,6 +83,13 @@ def test_language_of_unseen_texts(spark):
     assert names == ["aa", "bb", "und", "und"] and score[:2].min() > 0.9 and known[:2].min() > 0.9
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = [(f"kato mira suka {i}", "aa") for i in range(2000)] + [("жук летит домой", "bb"), ("γάτα στο σπίτι", "cc"), ("חתול בבית", "dd")]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+    assert model.predict([text for text, _ in rows[-4:]])[0] == model.languages
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     html = {1: "a" * 300_000, 2: "é\r\n\r\nWARC/1.1\r\n" * 9, 3: None, 4: "", 5: "same", 6: "same", 7: "é" * 70_000}
     pages = spark.createDataFrame([(i, f"http://x.org/{i}", h, 0) for i, h in html.items()] + [(None, None, "same", 0)], "page_id long, url string, html string, keeper int")
