@@ -1,11 +1,11 @@
-"""Near duplicates by weighted MinHash with darts, and banded joining.
+"""Near duplicates by MinHash with darts, and banded joining.
 
-A text is a weighted set: its shingles of five words, each weighing a little more
-if it repeats.  Picture every shingle as a strip whose width is its weight.  Hash
+A text is the set of its shingles of five words, which all weigh the same however
+often they repeat, as in the exact similarity.  Picture every shingle as a strip whose width is its weight.  Hash
 functions throw the same darts at the same strips in every text; each dart has a
 place across the strip, a time and one of 256 coordinates.  A signature keeps, for
 each coordinate, the earliest dart that hits the text's strips, so two texts agree
-in a coordinate with a probability of their weighted Jaccard similarity.  Only as
+in a coordinate with a probability of their Jaccard similarity.  Only as
 many darts are drawn as fill the coordinates, however long the text.
 
 Signatures are cut into bands, and texts that share a band meet in a bucket.  In
@@ -100,21 +100,21 @@ def signatures(elements: np.ndarray, weights: np.ndarray, limits: np.ndarray) ->
     return out
 
 
-def shingle_sets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct shingles of each text and how often it has them."""
+def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
+    """Distinct shingles of each text."""
     words, limits = word_hashes(texts)
     shingles, limits = shingle_hashes(words, limits, WORDS)
     for a, b in zip(limits, limits[1:]):
-        yield np.unique(shingles[a:b], return_counts=True)
+        yield np.unique(shingles[a:b])
 
 
 def sketch(texts: list[str]) -> np.ndarray:
-    """Signature of each text.  A shingle that occurs n times weighs 1 + log2(n) / 4."""
+    """Signature of each text; two agree in a share of about the Jaccard similarity of their shingle sets."""
     out = [np.zeros((0, COORDINATES), np.uint64)]
     for a, b in packed(texts):
         sets = list(shingle_sets(texts[a:b]))
-        counts = np.concatenate([c for _, c in sets])
-        out.append(signatures(np.concatenate([s for s, _ in sets]), 1 + np.log2(np.maximum(1, counts)) / 4, offsets(np.array([len(s) for s, _ in sets]))))
+        shingles = np.concatenate(sets)
+        out.append(signatures(shingles, np.ones(len(shingles)), offsets(np.array([len(s) for s in sets]))))
     return np.concatenate(out)
 
 
@@ -254,7 +254,7 @@ def _exact_links(threshold: float):
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for s, _ in shingle_sets(batch["text"].to_pylist())]
+        sets = [s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 

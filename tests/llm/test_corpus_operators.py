@@ -201,6 +201,13 @@ def test_a_text_refuted_by_its_leader_meets_those_that_others_joined_to_it(spark
     assert [{r.node, r.leader} for r in links.collect()] == [{1, 2}]
 
 
+def test_repeated_passages_do_not_change_estimates():
+    text, passage = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("word", 104), ("more", 16)))
+    one, other = near_duplicates.sketch([text, f"{text} {' '.join([passage] * 64)}"])
+    sets = [set(s.tolist()) for s in near_duplicates.shingle_sets([text, f"{text} {' '.join([passage] * 64)}"])]
+    assert abs((one == other).mean() - len(sets[0] & sets[1]) / len(sets[0] | sets[1])) < 0.07
+
+
 def test_refuted_links_have_others_to_spare():
     one = np.arange(near_duplicates.COORDINATES)
     two, three = one.copy(), one.copy()
