@@ -41,6 +41,7 @@ ENTITY = r"(?<![\w+%-])(?:" + "|".join((
     r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",  # network address
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",  # telephone number with its country
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)",  # telephone number with its area
+    r"\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",  # the same without brackets
     r"\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",  # card or account number
     r"(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,128}(?!\w)",  # access token

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.llm import archive, exact_duplicates, fingerprints, frames, kernels, language, mixture, near_duplicates, surrogates, tokens, toxicity, url_rules
 
@@ -238,6 +239,13 @@ def test_surrogates(spark):
     assert not re.search("555-0100|10.0.0.1|4000 0000", new[0])
 
 
+def test_telephone_numbers_without_brackets(spark):
+    # These numbers are made up.
+    text = "Call 415-555-0132, 415.555.0133 or 415 555 0134, not 12-555-0132."
+    found = spark.createDataFrame([(text,)], "text string").select(surrogates.entities(F.col("text"))).first()[0]
+    assert found == ["415-555-0132", "415.555.0133", "415 555 0134"]
+
+
 def test_url_rules_equal_trying_all(spark):
     rules = [url_rules.site_rule(n, v) for n, v in (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"))] + list(url_rules.UNWANTED_HOSTS)
     urls = ["http://a.Example.ORG/es/x", "http://example.org/en/12?q=/es/", "http://badexample.org/es/", "https://x.org", "http://free-bets.com/a", "http://alphabets.com/", None, "no url", "http://example.org/en/1", "ftp://É.org/"]
