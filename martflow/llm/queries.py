@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import archive, exact_duplicates, fingerprints, language, mixture, near_duplicates, surrogates, tokens, toxicity, url_rules
+from martflow.llm import archive, exact_duplicates, fingerprints, language, lexical_search, mixture, near_duplicates, packing, surrogates, tokens, toxicity, url_rules
+from martflow.plans.staging import stage
 from martflow.session import run_dir
 from martflow.sources.tables import read_table
 
@@ -93,3 +94,15 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL may be used, and the site rule that says so."""
     found = url_rules.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), [*SITE_RULES, *url_rules.UNWANTED_HOSTS])
     return found.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training sequence of 1024 tokens, and the place in it, that each piece of a document gets."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), path).drop("ids")
+    return packing.pack_pieces(stage(spark, pieces, "token-pieces")).drop("place")
