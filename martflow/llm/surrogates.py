@@ -6,7 +6,8 @@ from a secret key and the original, so an entity has the same one wherever it
 occurs, and nobody without the key can repeat the step.  It keeps the original's
 length, punctuation and case; names also keep gender and script.  Surrogates
 that meet each other, or an original of the corpus, are drawn again until all
-differ.  All of it is DataFrame operations.
+differ, and get longer where their form has too few.  Of names, surnames are
+drawn alone.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -59,19 +60,60 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]") | titled, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
-def _pick(options: tuple[str, ...], digit: Column) -> Column:
-    return F.element_at(F.array(*map(F.lit, options)), (F.conv(digit, 16, 10).cast("int") % len(options)) + 1)
-
-
 def _cased(char: Column, like: Column) -> Column:
     return F.when(like == F.lower(like), char).otherwise(F.upper(char))
 
 
-def surrogate(value: Column, key: str, attempt: Column | int = 0) -> Column:
-    """The ``attempt``-th surrogate of an entity; upper and lower case of one entity lead to the same one."""
-    again = attempt if isinstance(attempt, Column) else F.lit(attempt)
-    digest = lambda text: F.sha2(F.concat_ws("\n", F.lit(key), again.cast("string"), F.lower(text)), 512)
-    own = digest(value)
+def _digest(key: str, part: Column, attempt: Column) -> Column:
+    return F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), part), 512)
+
+
+def _form(value: Column) -> Column:
+    """Gender and script of a name's form of address."""
+    bare, out = F.regexp_extract(value, _NAME, 1), F.lit(None).cast("string")
+    for (gender, script), titles in TITLES.items():
+        out = F.when(bare.isin(*titles), f"{gender} {script}").otherwise(out)
+    return out
+
+
+def parts(value: Column) -> Column:
+    """What a surrogate of ``value`` follows from, without case: the surname and the full name of a person, else the value.
+
+    So a surname has one surrogate whatever stands before it.
+    """
+    names, form = F.split(F.lower(F.regexp_replace(value, _NAME, "")), " "), _form(value)
+    surname = F.concat_ws(" ", F.substring_index(form, " ", -1), F.element_at(names, -1))
+    person = F.when(F.size(names) > 1, F.array(surname, F.concat_ws(" ", form, F.array_join(names, " ")))).otherwise(F.array(surname))
+    return F.when(value.rlike(_NAME), person).otherwise(F.array(F.lower(value)))
+
+
+def _drawn(options: dict, form: Column, digits: Column, n: Column, between: str) -> Column:
+    """``n`` of the options that go with ``form``, one for each hexadecimal digit."""
+    out = F.lit(None).cast("string")
+    for name, words in options.items():
+        chosen = F.transform(F.sequence(F.lit(1), n), lambda i: F.element_at(F.array(*map(F.lit, words)), F.conv(F.substr(digits, i, F.lit(1)), 16, 10).cast("int") + 1))
+        out = F.when(form == name, F.array_join(chosen, between)).otherwise(out)
+    return out
+
+
+def _more(attempt: Column) -> Column:
+    """How much longer than usual a surrogate gets, so that there are always enough."""
+    return F.least(F.floor(attempt / 4), F.lit(60)).cast("int")
+
+
+def _surname(value: Column, key: str, attempt: Column) -> Column:
+    return F.initcap(_drawn(SYLLABLES, F.substring_index(_form(value), " ", -1), _digest(key, parts(value)[0], attempt), 4 + _more(attempt), ""))
+
+
+def _first_name(value: Column, key: str, attempt: Column) -> Column:
+    return _drawn({" ".join(form): names for form, names in FIRST_NAMES.items()}, _form(value), _digest(key, parts(value)[1], attempt), 1 + _more(attempt), "-")
+
+
+def _formed(value: Column, key: str, attempt: Column) -> Column:
+    """Other letters for letters and digits for digits."""
+    own = _digest(key, F.lower(value), attempt)
+    room = F.repeat(F.lit("0"), _more(attempt))
+    value = F.when(value.contains(_MAIL), F.concat(F.substring_index(value, _MAIL, 1), F.translate(room, "0", "x"), F.lit(_MAIL), F.substring_index(value, _MAIL, -1))).otherwise(F.concat(value, room))
     digits, letters = F.translate(own, "abcdef", "275094"), F.translate(own, "0123456789abcdef", "etaoinshrdlucmpb")
     fixed = F.when(value.contains(_MAIL), F.length(value) - F.length(F.substring_index(value, ".", -1))).otherwise(F.length(value))  # the top-level domain stays
     country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))  # and so does the country's number
@@ -83,33 +125,40 @@ def surrogate(value: Column, key: str, attempt: Column | int = 0) -> Column:
         new = F.when(hexadecimal, _cased(F.substr(own, at, F.lit(1)), value)).when(char.rlike("[0-9]"), F.substr(digits, at, F.lit(1))).when(char.rlike(r"\p{L}"), _cased(F.substr(letters, at, F.lit(1)), char)).otherwise(char)
         return F.when(same, char).otherwise(new)
 
-    formed = F.array_join(F.transform(F.split(value, ""), swap), "")
-    net = F.concat_ws(".", *(F.conv(F.substring(own, 2 * i + 1, 2), 16, 10) for i in range(4)))
-    return F.when(value.contains(_MAIL), formed).when(value.rlike(_NET), net).when(value.rlike(_NAME), _name(value, digest)).otherwise(formed)
+    return F.array_join(F.transform(F.split(value, ""), swap), "")
 
 
-def _name(value: Column, digest) -> Column:
-    """Title, then a first name of its gender if there was one, and a surname; each follows from the word it replaces."""
-    title = F.regexp_extract(value, _NAME, 0)
-    names = F.split(F.substr(value, F.length(title) + 1), " ")
-    last, bare = digest(F.element_at(names, -1)), F.regexp_extract(value, _NAME, 1)
-    surname = lambda script: F.initcap(F.concat(*(_pick(SYLLABLES[script], F.substring(last, i, 1)) for i in range(1, 5))))
-    out = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        first = F.when(F.size(names) > 1, F.concat(_pick(FIRST_NAMES[gender, script], F.substring(digest(names[0]), 1, 1)), F.lit(" "))).otherwise("")
-        out = F.when(bare.isin(*titles), F.concat(title, first, surname(script))).otherwise(out)
-    return out
+def _address(value: Column, key: str, attempt: Column) -> Column:
+    own = _digest(key, F.lower(value), attempt)
+    return F.concat_ws(".", *(F.conv(F.substring(own, 2 * i + 1, 2), 16, 10) for i in range(4)))
+
+
+def surrogate(value: Column, key: str, redrawn: Column | None = None) -> Column:
+    """Surrogate of an entity; upper and lower case of one entity lead to the same one.
+
+    ``redrawn`` maps those of its ``parts`` whose first surrogate was taken to the attempt that gave a free one.
+    """
+    attempt = lambda part: F.lit(0) if redrawn is None else F.coalesce(F.try_element_at(redrawn, part), F.lit(0))
+    own = parts(value)
+    first = F.when(F.size(own) > 1, F.concat(_first_name(value, key, attempt(F.get(own, F.lit(1)))), F.lit(" "))).otherwise("")
+    name = F.concat(F.regexp_extract(value, _NAME, 0), first, _surname(value, key, attempt(own[0])))
+    return F.when(value.rlike(_NET), _address(value, key, attempt(own[0]))).when(value.rlike(_NAME), name).otherwise(_formed(value, key, attempt(own[0])))
 
 
 def _redrawn(found: DataFrame, key: str) -> DataFrame:
-    """Entities whose first surrogate was taken, with the attempt that gave a free one: ``original, attempt``.
+    """Parts of entities whose first surrogate was taken, with the attempt that gave a free one: ``original, attempt``.
 
-    ``found`` has the entities in ``value``; case apart, equal ones are one
-    entity.  Of entities that share a surrogate the one drawn first keeps it.
+    ``found`` has the entities in ``value``.  Of parts that share a surrogate the one
+    drawn first keeps it.  A first name only has to differ from those that go with the same surname.
     """
     spark = found.sparkSession
-    draw = lambda df: df.select("original", "value", "attempt", F.lower(surrogate(F.col("value"), key, F.col("attempt"))).alias("new"))
-    entities = found.groupBy(F.lower("value").alias("original")).agg(F.min("value").alias("value"))
+    value, attempt = F.col("value"), F.col("attempt")
+    own = parts(value)
+    surname = F.concat_ws(" ", F.substring_index(_form(value), " ", -1), _surname(value, key, attempt))
+    whole = F.when(value.rlike(_NAME), surname).when(value.rlike(_NET), _address(value, key, attempt)).otherwise(_formed(value, key, attempt))
+    first = F.concat_ws("\n", own[0], _first_name(value, key, attempt))
+    draw = lambda df: df.select("original", "place", "value", "attempt", F.lower(F.when(F.col("place") == 0, whole).otherwise(first)).alias("new"))
+    entities = found.select("value", F.posexplode(own).alias("place", "original")).groupBy("original", "place").agg(F.min("value").alias("value"))
     named = stage(spark, draw(entities.withColumn("attempt", F.lit(0))), "surrogates")
     while True:
         owner = named.groupBy("new").agg(F.min(F.struct("attempt", "original")).alias("owner"), F.count("*").alias("n")).where("n > 1").select("new", "owner.original")
@@ -118,14 +167,14 @@ def _redrawn(found: DataFrame, key: str) -> DataFrame:
         lost = stage(spark, shared.union(real).distinct().withColumn("lost", F.lit(1)), "surrogates-taken")
         if lost.isEmpty():
             return named.where("attempt > 0").select("original", "attempt")
-        named = stage(spark, draw(named.join(lost, "original", "left").select("original", "value", (F.col("attempt") + F.coalesce("lost", F.lit(0))).alias("attempt"))), "surrogates")
+        named = stage(spark, draw(named.join(lost, "original", "left").select("original", "place", "value", (F.col("attempt") + F.coalesce("lost", F.lit(0))).alias("attempt"))), "surrogates")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """All rows and columns, with surrogates in ``text``, and ``n_replaced``, how many there are.
 
     Texts without personal data, null ones included, stay as they are.  Rows that
-    repeat each other stay equal.
+    repeat each other stay equal.  A column ``n_replaced`` of ``docs`` is replaced.
     """
     spark = docs.sparkSession
     texts = whole_texts(docs, doc_id, text).withColumn("text_key", F.xxhash64("text"))
@@ -136,15 +185,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", doc_id:
     rows = docs.select(F.struct("*").alias("row"), docs[text].cast("string").alias("text"), docs[doc_id].cast("long").alias("id"), text_key(docs[text]).alias("key"))
     redrawn = F.create_map().cast("map<string,int>")
     if not again.isEmpty():
-        own = found.join(again, F.lower("value") == F.col("original")).groupBy("doc_id", "text_key").agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("redrawn"))
+        own = found.withColumn("original", F.explode(parts(F.col("value")))).join(again, "original").groupBy("doc_id", "text_key").agg(F.map_from_entries(F.collect_set(F.struct("original", "attempt"))).alias("redrawn"))
         own = stage(spark, own, "documents-with-redrawn-surrogates")
         rows = rows.join(own, (rows["key"] == own["text_key"]) & rows["id"].eqNullSafe(own["doc_id"]), "left")
         redrawn = F.coalesce("redrawn", redrawn)
     rows = rows.select("row", "text", redrawn.alias("redrawn"), entities(F.col("text")).alias("values"))
-    new = F.transform("values", lambda v: surrogate(v, key, F.coalesce(F.try_element_at(F.col("redrawn"), v), F.lit(0))))
+    new = F.transform("values", lambda v: surrogate(v, key, F.col("redrawn")))
     between = F.split("text", ENTITY, -1)
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.when(F.size("values") > 0, joined).otherwise(F.col("text"))
-    columns = [changed.alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [changed.alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
     return rows.select(*columns, F.greatest(F.size("values"), F.lit(0)).alias("n_replaced"))
 

@@ -239,6 +239,22 @@ def test_surrogates(spark):
     assert not re.search("555-0100|10.0.0.1|4000 0000", new[0])
 
 
+def test_surrogates_never_run_out_and_keep_surnames_together(spark):
+    # Every person and address here is made up.
+    letters = [chr(97 + i) for i in range(26)]
+    mails = [f"{a}@{b}.de" for a in letters for b in letters][:400]
+    people = [(f"Mrs. Ada {n} met Mr. {n}.", n) for n in (f"X{a}{b}{c}" for a in letters for b in letters for c in letters[:4])]
+    crowd = [f"Mr. {a.upper()}{b} Smith" for a in letters for b in letters[:3]]
+    rows = spark.createDataFrame([(i, t, 9) for i, t in enumerate([*mails, *(t for t, _ in people), *crowd])], "doc_id long, text string, n_replaced int")
+    made = surrogates.replace_personal_data(rows, "key")
+    assert made.columns == ["doc_id", "text", "n_replaced"]
+    new = [r.text for r in made.orderBy("doc_id").collect()]
+    assert len(set(new[:400])) == 400 and not set(new[:400]) & set(mails)
+    met = [re.fullmatch(r"Mrs\. [\w-]+ (\w+) met Mr\. (\w+)\.", t).groups() for t in new[400:400 + len(people)]]
+    assert all(a == b for a, b in met) and len(set(met)) == len(people)
+    assert len(set(new[-len(crowd):])) == len(crowd) and len({t.split()[-1] for t in new[-len(crowd):]}) == 1
+
+
 def test_telephone_numbers_without_brackets(spark):
     # These numbers are made up.
     text = "Call 415-555-0132, 415.555.0133 or 415 555 0134, not 12-555-0132."
