@@ -44,6 +44,8 @@ MARGIN = 0.1
 BLOCK = 128
 #: How often a large bucket gives up those like one of its texts before it is cut into blocks.
 LEADERS = 4
+#: Shingles of a block that are compared at a time.
+ELEMENTS = 1 << 20
 #: Further spanning forests that a block yields where links need an exact check.
 SPARE = 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -202,15 +204,21 @@ def unchecked(found: np.ndarray, links: list[tuple[int, int, float]], least: flo
 
 
 def similarities(sets: list[np.ndarray]) -> np.ndarray:
-    """Jaccard similarity of all pairs of sets without repeated elements."""
+    """Jaccard similarity of all pairs of sets without repeated elements.
+
+    Elements are compared share by share, so long texts take no more memory than short ones.
+    """
     sizes = np.array([len(s) for s in sets])
-    bounds = offsets(sizes)
-    elements, place = np.unique(np.concatenate(sets), return_inverse=True)
+    shares = int(sizes.sum()) // ELEMENTS + 1
     shared = np.zeros((len(sets), len(sets)))
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        own = np.zeros(len(elements), bool)
-        own[place[a:b]] = True
-        shared[i] = np.diff(offsets(own[place])[bounds])
+    for share in range(shares):
+        part = [s[s % shares == share] for s in sets] if shares > 1 else sets
+        bounds = offsets(np.array([len(s) for s in part]))
+        elements, place = np.unique(np.concatenate(part), return_inverse=True)
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            own = np.zeros(len(elements), bool)
+            own[place[a:b]] = True
+            shared[i] += np.diff(offsets(own[place])[bounds])
     return shared / np.maximum(1, sizes[:, None] + sizes - shared)
 
 
@@ -254,8 +262,11 @@ def _exact_links(threshold: float):
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch["text"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        texts = batch["text"].to_pylist()
+        for a, b in packed(texts):
+            part = batch.slice(a, b - a)
+            sets = [s.view(np.int64) for s in shingle_sets(texts[a:b])]
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
 def _shingles_of(needed: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -360,13 +371,12 @@ def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold
     known = stage(spark, sketches.where(likely_in(nodes, "node")("node")).join(nodes, "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
 
     found, rounds, other = [], [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
-    # The smallest node after a bitwise turn that depends on the bucket leads; the turn undoes itself.
-    turned = F.col("node").bitwiseXOR(F.col("bucket"))
+    # Similar texts share many buckets; if the smallest node leads, it is often the same, so they get few links.
     for _ in range(LEADERS):
         large = members.where(F.col("n") > BLOCK)
         if large.isEmpty():
             break
-        leaders = stage(spark, large.groupBy("bucket").agg(F.min(turned).alias("low")).select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("leader")), "bucket-leaders")
+        leaders = stage(spark, large.groupBy("bucket").agg(F.min("node").alias("leader")), "bucket-leaders")
         pairs = large.join(leaders, "bucket").where("node != leader").join(known, "node").join(other, "leader").select("bucket", "node", "leader", "one", "other")
         judged = stage(spark, pairs.mapInArrow(_compared, "bucket long, node long, leader long, likeness double"), "judged-pairs")
         found.append(judged.where(F.col("likeness") >= threshold - MARGIN).select("node", "leader", "likeness"))
@@ -396,17 +406,23 @@ def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold
 
 
 def _spread_least(links: DataFrame, firsts: DataFrame) -> DataFrame:
-    """For each linked node the least ``first`` in its connected component, as ``node, first``."""
+    """For each linked node the least ``first`` in its connected component, as ``node, first``.
+
+    Nodes of one label form a group.  In each round a node finds the least label next to it, and
+    takes the least that any node of that label's group has found.  So whole groups join at a
+    time, and rounds grow with the logarithm of the longest chain.
+    """
     spark = links.sparkSession
-    both = stage(spark, links.union(links.select("b", "a")), "links-both-ways")
-    labels = stage(spark, firsts.join(both.select(F.col("a").alias("node")).distinct(), "node"), "labels")
+    both = stage(spark, links.union(links.select("b", "a")).distinct(), "links-both-ways")
+    labels = firsts.join(both.select(F.col("a").alias("node")).distinct(), "node").select("node", F.struct("first", F.col("node").alias("of")).alias("label"))
+    labels = stage(spark, labels, "labels")
     while True:
-        heard = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("first").alias("heard"))
-        new = labels.join(heard, labels["node"] == heard["a"]).select("node", F.least("first", "heard").alias("first"), (F.col("heard") < F.col("first")).alias("changed"))
-        new = stage(spark, new, "labels")
-        labels = new.select("node", "first")
-        if new.where("changed").isEmpty():
-            return labels
+        heard = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("heard"))
+        near = stage(spark, labels.join(heard, labels["node"] == heard["a"]).select("node", "label", F.least("label", "heard").alias("near")), "labels-of-neighbours")
+        if near.where("near < label").isEmpty():
+            return labels.select("node", "label.first")
+        told = near.groupBy("label.of").agg(F.min("near").alias("told"))
+        labels = stage(spark, near.join(told, near["near.of"] == told["of"]).select("node", F.col("told").alias("label")), "labels")
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -171,6 +171,26 @@ def test_near_duplicates_equal_brute_force(docs, spark):
     assert left.columns == docs.columns and left.where("doc_id in (1, 2, 3, 4)").count() == left.where("doc_id = 5").count() == 1
 
 
+def test_labels_cross_a_long_chain_in_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(near_duplicates, "stage", lambda spark, df, name: written.append(name) or frames.stage(spark, df, name))
+    nodes = np.random.default_rng(3).permutation(300).tolist()
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(1000, 1001)], "a long, b long")
+    firsts = spark.range(1100).select(F.col("id").alias("node"), F.struct(F.col("id").alias("class_id")).alias("first"))
+    found = {r.node: r.first.class_id for r in near_duplicates._spread_least(links, firsts).collect()}
+    assert found == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
+    assert written.count("labels") < 15
+
+
+def test_similarity_does_not_depend_on_shares(monkeypatch):
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(-200, 200, n)) for n in (0, 5, 100, 300, 300)]
+    whole = near_duplicates.similarities(sets)
+    monkeypatch.setattr(near_duplicates, "ELEMENTS", 50)
+    assert np.array_equal(near_duplicates.similarities(sets), whole)
+    assert whole[3, 4] == len(set(sets[3]) & set(sets[4])) / len(set(sets[3]) | set(sets[4]))
+
+
 def test_texts_like_a_single_member_of_a_large_group_join_it(spark):
     base, texts = prose(7).split(), {}
     for k in range(480):  # one changed word each; every eighth has a follower with two more
