@@ -46,7 +46,7 @@ class ChunkEncoder:
     The tokenizer has to drop white space, as those do that mark word ends.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_chunks: int = 16_000):
+    def __init__(self, path: str, max_words: int = 300_000, max_chunks: int = 8_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
