@@ -303,8 +303,7 @@ def _compare_blocks(placed: DataFrame, threshold: float) -> tuple[DataFrame, Dat
 def _links_left(further: DataFrame, classes: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a, b`` that join classes by the exact similarity of all texts of a block that have further likely links."""
     spark = further.sparkSession
-    own = F.when(F.col("first").isNull(), F.xxhash64("node")).otherwise(F.xxhash64("first"))
-    further = further.join(classes, "node", "left").select("bucket", "x", "y", "node", own.alias("class"))
+    further = further.join(classes, "node", "left").select("bucket", "x", "y", "node", F.coalesce("class", "node").alias("class"))
     several = further.groupBy("bucket", "x", "y").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").drop("low", "high")
     further = stage(spark, further.join(several, ["bucket", "x", "y"]), "texts-left")
     if further.isEmpty():
@@ -315,8 +314,8 @@ def _links_left(further: DataFrame, classes: DataFrame, sketches: DataFrame, tex
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """``pairs`` with a flag ``apart``: no links join ``node`` and ``leader`` yet."""
-    own, other = classes.select("node", F.col("first").alias("own")), classes.select(F.col("node").alias("leader"), F.col("first").alias("other"))
-    joined = F.col("own").isNotNull() & F.col("own").eqNullSafe(F.col("other"))
+    own, other = classes.select("node", F.col("class").alias("own")), classes.select(F.col("node").alias("leader"), F.col("class").alias("other"))
+    joined = F.coalesce(F.col("own") == F.col("other"), F.lit(False))
     return pairs.join(own, "node", "left").join(other, "leader", "left").withColumn("apart", ~joined).drop("own", "other")
 
 
@@ -355,8 +354,8 @@ def _confirmed(links: DataFrame, sketches: DataFrame, texts: DataFrame, threshol
     return stage(links.sparkSession, sure, "near-links")
 
 
-def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame | None:
-    """First text of the class of each node with links, as ``node, first``; a node stands for all texts of one signature."""
+def _classes(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame | None:
+    """Class of each node with links, as ``node, class``; a node stands for all texts of one signature."""
     spark = sketches.sparkSession
     banded = sketches.select("node", F.explode("bands").alias("bucket"))
     several = stage(spark, banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket"), "shared-buckets")
@@ -394,35 +393,35 @@ def _classes(sketches: DataFrame, texts: DataFrame, firsts: DataFrame, threshold
     links = stage(spark, reduce(DataFrame.union, found).distinct(), "likely-links")
 
     links = _confirmed(links, sketches, texts, threshold)
-    classes = _spread_least(links, firsts)
+    classes = _spread_least(links)
     if rounds:
         more, others = _links_to_taken(reduce(DataFrame.union, rounds), classes, known, threshold)
         more, further = _confirmed(stage(spark, more, "likely-links"), sketches, texts, threshold), further.union(others)
         if not more.isEmpty():
             links = links.union(more)
-            classes = _spread_least(links, firsts)
+            classes = _spread_least(links)
     more = _links_left(further, classes, sketches, texts, threshold)
-    return classes if more.isEmpty() else _spread_least(links.union(more), firsts)
+    return classes if more.isEmpty() else _spread_least(links.union(more))
 
 
-def _spread_least(links: DataFrame, firsts: DataFrame) -> DataFrame:
-    """For each linked node the least ``first`` in its connected component, as ``node, first``.
+def _spread_least(links: DataFrame) -> DataFrame:
+    """For each linked node the least node of its connected component, as ``node, class``.
 
-    Nodes of one label form a group.  In each round a node finds the least label next to it, and
-    takes the least that any node of that label's group has found.  So whole groups join at a
+    Nodes of one class form a group.  In each round a node finds the least class next to it, and
+    takes the least that any node of that class has found.  So whole groups join at a
     time, and rounds grow with the logarithm of the longest chain.
     """
     spark = links.sparkSession
     both = stage(spark, links.union(links.select("b", "a")).distinct(), "links-both-ways")
-    labels = firsts.join(both.select(F.col("a").alias("node")).distinct(), "node").select("node", F.struct("first", F.col("node").alias("of")).alias("label"))
-    labels = stage(spark, labels, "labels")
+    classes = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("class"))
     while True:
-        heard = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("heard"))
-        near = stage(spark, labels.join(heard, labels["node"] == heard["a"]).select("node", "label", F.least("label", "heard").alias("near")), "labels-of-neighbours")
-        if near.where("near < label").isEmpty():
-            return labels.select("node", "label.first")
-        told = near.groupBy("label.of").agg(F.min("near").alias("told"))
-        labels = stage(spark, near.join(told, near["near.of"] == told["of"]).select("node", F.col("told").alias("label")), "labels")
+        classes = stage(spark, classes, "classes")
+        heard = both.join(classes, both["b"] == classes["node"]).groupBy("a").agg(F.min("class").alias("heard"))
+        near = stage(spark, classes.join(heard, classes["node"] == heard["a"]).select("node", "class", F.least("class", "heard").alias("near")), "classes-of-neighbours")
+        if near.where("near < class").isEmpty():
+            return classes
+        told = near.groupBy(F.col("class").alias("near")).agg(F.min("near").alias("told"))
+        classes = near.join(told, "near", "left").select("node", F.coalesce("told", "near").alias("class"))
 
 
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -440,9 +439,10 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     sketches = stage(spark, texts.mapInArrow(_sketched, "doc_id long, text_key long, node long, bands array<long>, signature binary"), "signatures")
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("class_id"), F.col("text_key").alias("class_key"))
     firsts = stage(spark, sketches.groupBy("node").agg(F.min(first).alias("first")), "first-documents")
-    classes = _classes(sketches, texts, firsts, threshold)
+    classes = _classes(sketches, texts, threshold)
     if classes is not None:
-        firsts = stage(spark, firsts.join(classes.withColumnRenamed("first", "least"), "node", "left").select("node", F.coalesce("least", "first").alias("first")), "classes")
+        own = firsts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        firsts = stage(spark, own.select("node", "class").join(own.groupBy("class").agg(F.min("first").alias("first")), "class").select("node", "first"), "first-of-classes")
     found = sketches.select("doc_id", "text_key", "node").join(firsts, "node").select("doc_id", "text_key", "first.*")
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))
     return found.select("doc_id", "text_key", "class_id", kept.alias("kept"))

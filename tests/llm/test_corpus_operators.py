@@ -176,10 +176,9 @@ def test_labels_cross_a_long_chain_in_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "stage", lambda spark, df, name: written.append(name) or frames.stage(spark, df, name))
     nodes = np.random.default_rng(3).permutation(300).tolist()
     links = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(1000, 1001)], "a long, b long")
-    firsts = spark.range(1100).select(F.col("id").alias("node"), F.struct(F.col("id").alias("class_id")).alias("first"))
-    found = {r.node: r.first.class_id for r in near_duplicates._spread_least(links, firsts).collect()}
+    found = {r["node"]: r["class"] for r in near_duplicates._spread_least(links).collect()}
     assert found == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
-    assert written.count("labels") < 15
+    assert written.count("classes") < 15
 
 
 def test_similarity_does_not_depend_on_shares(monkeypatch):
