@@ -45,6 +45,20 @@ PAYMENT_WIDE_COLUMNS = [
     "province_area_code", "province_iso_code", "province_3166_2_code", "user_age", "user_gender",
     "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"]
 
+
+
+def wide_schema(columns: list[str]) -> str:
+    """Types of the columns of a wide table, to read it back from a topic."""
+    def kind(name: str) -> str:
+        if name.endswith("_id") or name == "sku_num":
+            return "bigint"
+        return MONEY if name.endswith(("_amount", "_price", "_fee")) else "int" if name == "user_age" else "string"
+
+    return ", ".join(f"{c} {kind(c)}" for c in columns)
+
+
+#: Tables that order lines are looked up in.
+LOOKUPS = ("user_info", "base_province", "sku_info", "spu_info", "base_trademark", "base_category3")
 ORDER_LINE_RANGE_MS = (-5_000, 5_000)
 PAYMENT_RANGE_MS = (-15 * 60_000, 5_000)
 

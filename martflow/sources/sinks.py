@@ -38,9 +38,3 @@ def as_json_topic(df: DataFrame, key: str | None = None) -> DataFrame:
 def write_topic(df: DataFrame, path: str, topic: str, part: int) -> None:
     """Write rows as JSON lines to a part of a topic folder; writing the part again replaces it."""
     as_json_topic(df).write.mode("overwrite").text(f"{path}/{topic}/part={part}")
-
-
-def write_routed(routed: DataFrame, path: str, part: int) -> None:
-    """Write each routed fact to a part of the topic its rule names (one folder per sink_table)."""
-    (routed.where(F.col("sink_type") == "kafka").select("sink_table", F.lit(part).alias("part"), F.col("data").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sink_table", "part").text(path))

@@ -18,7 +18,9 @@ from martflow.operators.demo_joins import valid_readings
 from martflow.sources import changes as chg
 from martflow.sources import logs
 from martflow.sources.lines import parse_sensor_lines
+from martflow.sources.sinks import write_topic
 from martflow.streaming import state
+from martflow.streaming.outputs import Outputs
 from martflow.streaming.sinks import start, write_batch
 
 TOPIC_SCHEMA = "log_id bigint, arrived_at timestamp, value string"
@@ -119,42 +121,66 @@ def keyword_stats_job(tokens: DataFrame, out: str, checkpoint: str, delay: str =
 
 
 # ---------------------------------------------------------------- changes
-def route_changes_job(raw_changes: DataFrame, read_rules, out: str, checkpoint: str, trigger=None):
+FACTS = "change_id long, ts timestamp, table_name string, type string, data string, sink_table string"
+DIMENSION_CHANGES = "change_id long, ts timestamp, sink_table string, data string"
+
+
+def route_changes_job(raw_changes: DataFrame, read_rules, read_starts, out: str, checkpoint: str, trigger=None):
     """Routing with rules that change while the stream runs.
 
     ``read_rules()`` returns the rule table as it is now; it is read again
     for every micro-batch, and each change uses the rule in force at its
-    own ts.  Dimension rows are written before the facts of the same batch.
+    own ts.  Facts go to ``facts``, split by the topic that their rule names, dimension rows into
+    the dimension tables, which start from ``read_starts`` (see ``Outputs.upsert``), and the
+    others to ``unrouted``.  All of them become visible together.
     A record delivered again, in whatever later batch, is routed once: the state
     keeps all ids.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
+        outputs = Outputs(df.sparkSession, out)
+        if batch_id <= outputs.last_batch():
+            df.write.format("noop").mode("overwrite").save()  # the state still has to take in the ids
+            return
         env = chg.normalize_changes(df).persist()
         rules = read_rules()
+        ddl = routing.dimension_ddl(rules)
         routed = routing.routed_changes(env, rules).persist()
-        write_batch(routed.where(F.col("sink_type") == "hbase")
-                    .select("change_id", "ts", "sink_table", "data"), f"{out}/dimensions", batch_id)
-        write_batch(routed.where(F.col("sink_type") == "kafka")
-                    .select("change_id", "ts", "sink_table", "table_name", "type", "data"),
-                    f"{out}/facts", batch_id)
-        write_batch(routed.select("change_id", "sink_type", "sink_table", "data"), f"{out}/rows", batch_id)
-        write_batch(routing.unrouted_changes(env, rules), f"{out}/unrouted", batch_id)
+        versions = outputs.upsert(routing.changed_cells(routed, ddl), ddl, read_starts, batch_id)
+        outputs.write(routed.where(F.col("sink_type") == "hbase").select("change_id", "ts", "sink_table", "data"), "dimension_changes", batch_id)
+        facts = routed.where(F.col("sink_type") == "kafka").select("change_id", "ts", "table_name", "type", "data", "sink_table")
+        outputs.write(facts, "facts", batch_id, ("sink_table",))
+        outputs.write(routing.unrouted_changes(env, rules), "unrouted", batch_id)
+        outputs.commit(batch_id, versions)
         routed.unpersist()
         env.unpersist()
 
     return start(raw_changes.dropDuplicates(["change_id"]), "route_changes", sink, checkpoint, trigger)
 
 
+def routed_rows(outputs: Outputs) -> DataFrame:
+    """All that a routing job has routed: ``change_id, sink_type, sink_table, data``."""
+    facts = outputs.read("facts", FACTS).select("change_id", F.lit("kafka").alias("sink_type"), "sink_table", "data")
+    return facts.union(outputs.read("dimension_changes", DIMENSION_CHANGES).select("change_id", F.lit("hbase"), "sink_table", "data"))
+
+
 # ---------------------------------------------------------------- trade
 def _typed(raw_changes: DataFrame, table: str, schema: str) -> DataFrame:
     env = chg.normalize_changes(raw_changes, dedupe=False)
     return chg.table_facts(env.where(F.col("database") == "shopdb"), table, schema)
 
 
-def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, dims: dict, as_of: str, out: str,
+def current_dimensions(outputs: Outputs) -> dict[str, DataFrame]:
+    """The tables that order lines are looked up in, as a routing or upsert job keeps them."""
+    whole = dict.fromkeys(("id", "spu_id", "tm_id", "category3_id"), "bigint") | {"price": trade.MONEY}
+    return {name: outputs.dimension(f"dim_{name}", whole) for name in trade.LOOKUPS}
+
+
+def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, read_dims, as_of: str, out: str,
                    checkpoint: str, delay: str = "1 millisecond", trigger=None):
-    """Orders and lines as two watermarked streams, an interval join, then static lookups.
+    """Orders and lines as two watermarked streams, an interval join, then lookups; rows go to a topic as JSON.
 
+    ``read_dims()`` returns the dimension tables as they are now.  It is called for every
+    micro-batch, so a row gets the values current when it is joined.
     A redelivered change (same change_id) arrives next to its original, so
     it is dropped within the watermark delay before it can join twice.
     """
@@ -176,8 +202,11 @@ def order_wide_job(raw_orders: DataFrame, raw_lines: DataFrame, dims: dict, as_o
     joined = ls.join(os_, (ls["order_id"] == os_["o_id"]) &
                      (ls["line_et"] >= os_["order_et"] + F.expr(f"INTERVAL {lo // 1000} SECONDS")) &
                      (ls["line_et"] <= os_["order_et"] + F.expr(f"INTERVAL {hi // 1000} SECONDS")))
-    wide = trade.order_wide(joined.drop("o_id"), {k: sized_broadcast(v) for k, v in dims.items()}, as_of)
-    return start(wide, "order_wide", lambda df, i: write_batch(df, out, i), checkpoint, trigger)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_topic(trade.order_wide(df, read_dims(), as_of), out, "dwm_order_wide", batch_id)
+
+    return start(joined.drop("o_id", "order_et", "line_et"), "order_wide", sink, checkpoint, trigger)
 
 
 def payment_wide_job(raw_payments: DataFrame, wide: DataFrame, out: str, checkpoint: str,
@@ -199,7 +228,7 @@ def payment_wide_job(raw_payments: DataFrame, wide: DataFrame, out: str, checkpo
                 (w["order_et"] <= ps["pay_time"] + F.expr(f"INTERVAL {hi // 1000} SECONDS")))
     j = (j.drop("user_id", "total_amount").withColumnRenamed("pay_user_id", "user_id")
          .withColumnRenamed("pay_total_amount", "total_amount").select(*trade.PAYMENT_WIDE_COLUMNS))
-    return start(j, "payment_wide", lambda df, i: write_batch(df, out, i), checkpoint, trigger)
+    return start(j, "payment_wide", lambda df, i: write_topic(df, out, "dwm_payment_wide", i), checkpoint, trigger)
 
 
 def province_stats_job(wide: DataFrame, out: str, checkpoint: str, delay: str = "2 seconds",

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EPOCH, change, changes, log, log_lines
-from martflow.operators import routing
+from martflow.operators import routing, trade
 from martflow.sources import changes as chg
 from martflow.streaming import jobs, landing
+from martflow.streaming.outputs import Outputs
+from martflow.streaming.sources import json_table
 
 
 @pytest.fixture
@@ -104,5 +106,100 @@ def test_late_and_unordered_visits_are_kept(spark, run_in_steps):
 def test_a_change_delivered_again_is_routed_once(spark, run_in_steps):
     rename = change(5, "base_trademark", "u", {"id": 1, "tm_name": "new"})
     frames = [changes(spark, [rename]), changes(spark, [rename, change(6, "base_trademark", "u", {"id": 1, "tm_name": "newest"})])]
-    out = run_in_steps(frames, lambda raw, out, checkpoint: jobs.route_changes_job(raw, lambda: _rules(spark), out, checkpoint))
-    assert sorted(r.change_id for r in spark.read.parquet(f"{out}/rows").collect()) == [5, 6]
+    out = run_in_steps(frames, lambda raw, out, checkpoint: jobs.route_changes_job(raw, lambda: _rules(spark), lambda ddl: _starts(spark).join(ddl, "sink_table", "left_semi"), out, checkpoint))
+    assert sorted(r.change_id for r in jobs.routed_rows(Outputs(spark, out)).collect()) == [5, 6]
+
+
+def _shop_rules(spark):
+    """Order facts go to their topic; every table that order lines are looked up in is a dimension."""
+    columns = {"user_info": "id,birthday,gender", "base_province": "id,name,area_code,iso_code,iso_3166_2", "sku_info": "id,spu_id,price,sku_name,tm_id,category3_id",
+               "spu_info": "id,spu_name", "base_trademark": "id,tm_name", "base_category3": "id,name"}
+    rows = [(table, kind, "hbase", f"dim_{table}", names) for table, names in columns.items() for kind in ("insert", "update")]
+    rows += [("order_info", "insert", "kafka", "dwd_order_info", "id,user_id"), ("cart_info", "insert", "kafka", "dwd_cart_info", "id")]
+    start = EPOCH - dt.timedelta(days=1)
+    return spark.createDataFrame([(i, "c", start, *r[:4], r[4], None, None) for i, r in enumerate(rows)], _rules(spark).schema)
+
+
+def _no_starts(spark):
+    return lambda ddl: spark.createDataFrame([], "sink_table string, id string, column_name string, value string")
+
+
+SHOP = [change(1, "user_info", "c", {"id": 1, "gender": "F", "birthday": "2000-01-01"}), change(2, "base_province", "c", {"id": 1, "name": "North"}),
+        change(3, "sku_info", "c", {"id": 1, "spu_id": 1, "tm_id": 1, "category3_id": 1, "price": 2.5}), change(4, "spu_info", "c", {"id": 1, "spu_name": "cup"}),
+        change(5, "base_trademark", "c", {"id": 1, "tm_name": "old"}), change(6, "base_category3", "c", {"id": 1, "name": "cups"})]
+
+
+@pytest.mark.parametrize("step", ["dimensions", "dimension_changes", "facts", "unrouted", "commit", "after the commit"])
+def test_a_batch_is_visible_whole_or_not_at_all(spark, tmp_path, monkeypatch, step):
+    """The job stops at some step of its second batch and is started again."""
+    source, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+    frames = [changes(spark, SHOP), changes(spark, [change(7, "base_trademark", "u", {"id": 1, "tm_name": "new"}), change(8, "order_info", "c", {"id": 9, "user_id": 1}),
+                                                    change(9, "cart_info", "c", {"id": 3}), change(10, "other", "c", {"id": 3}), SHOP[0]])]
+    job = lambda: jobs.route_changes_job(spark.readStream.schema(frames[0].schema).parquet(source), lambda: _shop_rules(spark), _no_starts(spark), out, checkpoint)
+    kept = Outputs(spark, out)
+
+    def seen():
+        return (sorted(r.change_id for r in jobs.routed_rows(kept).collect()), [r.tm_name for r in kept.dimension("dim_base_trademark").collect()],
+                sorted(r.change_id for r in kept.read("unrouted", "change_id long").collect()))
+
+    frames[0].coalesce(1).write.mode("append").parquet(source)
+    job().awaitTermination()
+    before = ([1, 2, 3, 4, 5, 6], ["old"], [])
+    assert seen() == before
+    frames[1].coalesce(1).write.mode("append").parquet(source)
+    write, commit = Outputs.write, Outputs.commit
+
+    def stop_at(name, do):
+        if name == step:
+            raise RuntimeError("stopped")
+        do()
+        if step == "after the commit" and name == "commit":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Outputs, "write", lambda self, rows, name, *rest: stop_at(name, lambda: write(self, rows, name, *rest)))
+        stopped.setattr(Outputs, "commit", lambda self, *rest: stop_at("commit", lambda: commit(self, *rest)))
+        with pytest.raises(Exception, match="stopped"):
+            job().awaitTermination()
+    after = ([1, 2, 3, 4, 5, 6, 7, 8, 9], ["new"], [10])
+    assert seen() == (after if step == "after the commit" else before)
+    job().awaitTermination()
+    assert seen() == after
+    assert {r.sink_table: r.change_id for r in kept.read("facts", jobs.FACTS).collect()} == {"dwd_order_info": 8, "dwd_cart_info": 9}
+
+
+def test_a_changed_row_rewrites_one_bucket(spark, run_in_steps):
+    rows = [change(i + 1, "base_trademark", "c", {"id": i, "tm_name": f"t{i}"}) for i in range(300)]
+    job = lambda raw, out, checkpoint: landing.dimension_upsert_job(raw, lambda: _shop_rules(spark), _no_starts(spark), out, checkpoint)
+    out = run_in_steps([changes(spark, rows), changes(spark, [change(500, "base_trademark", "u", {"id": 7, "tm_name": "new"})])], job)
+    versions = Outputs(spark, out).versions()
+    buckets = [v for (table, bucket), v in versions.items() if table == "dim_base_trademark" and bucket is not None]
+    assert len(buckets) == 32 and buckets.count(1) == 1
+    names = {int(r.id): r.tm_name for r in Outputs(spark, out).dimension("dim_base_trademark").collect()}
+    assert names == {i: "new" if i == 7 else f"t{i}" for i in range(300)}
+
+
+def test_wide_rows_take_the_values_of_their_batch(spark, run_in_steps, tmp_path):
+    """A brand gets another name between two orders."""
+    dims, checkpoint = str(tmp_path / "dims"), str(tmp_path / "dims-checkpoint")
+    source = str(tmp_path / "dim-changes")
+
+    def change_dimensions(rows):
+        changes(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        raw = spark.readStream.schema(changes(spark, rows).schema).parquet(source)
+        landing.dimension_upsert_job(raw, lambda: _shop_rules(spark), _no_starts(spark), dims, checkpoint).awaitTermination()
+
+    def order(i):
+        at = (EPOCH + dt.timedelta(minutes=i)).strftime("%Y-%m-%d %H:%M:%S")
+        return changes(spark, [change(2 * i, "order_info", "c", {"id": i, "user_id": 1, "province_id": 1, "create_time": at}),
+                               change(2 * i + 1, "order_detail", "c", {"id": i, "order_id": i, "sku_id": 1, "split_total_amount": 1.5, "create_time": at})])
+
+    renamed = iter([SHOP, [change(7, "base_trademark", "u", {"id": 1, "tm_name": "new"})]])
+
+    def job(raw, out, checkpoint):
+        change_dimensions(next(renamed))
+        return jobs.order_wide_job(raw, raw, lambda: jobs.current_dimensions(Outputs(spark, dims)), "2026-03-09", out, checkpoint)
+
+    out = run_in_steps([order(1), order(2)], job)
+    rows = json_table(spark.read.text(f"{out}/dwm_order_wide"), trade.wide_schema(trade.ORDER_WIDE_COLUMNS)).orderBy("detail_id").collect()
+    assert [(r.detail_id, r.tm_name, r.user_age, r.province_name, str(r.split_total_amount)) for r in rows] == [(1, "old", 26, "North", "1.50"), (2, "new", 26, "North", "1.50")]

@@ -16,7 +16,5 @@ def test_summaries_keep_other_days(spark, tmp_path):
 def test_topics_keep_each_part_once(spark, tmp_path):
     facts = spark.createDataFrame([("kafka", "dwd_a", "{}"), ("kafka", "dwd_b", "{}"), ("hbase", "dim_c", "{}")], "sink_type string, sink_table string, data string")
     for part in (0, 1, 1):
-        sinks.write_routed(facts, str(tmp_path / "facts"), part)
         sinks.write_topic(facts, str(tmp_path), "all", part)
-    assert spark.read.text(str(tmp_path / "facts")).groupBy("sink_table").count().orderBy("sink_table").collect() == [("dwd_a", 2), ("dwd_b", 2)]
     assert spark.read.text(str(tmp_path / "all")).count() == 6
