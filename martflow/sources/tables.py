@@ -27,8 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """``read_table``, or None where there is no such table."""
+    return None if read_or_none(spark, table_path(root, name)) is None else read_table(spark, root, name)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None where there is none."""
     try:
-        return read_table(spark, root, name)
+        return spark.read.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
