@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +55,22 @@ class StoredSummaries:
     def __init__(self, spark: SparkSession, root: str, path: str | None = None):
         self.spark, self.root = spark, root
         self.path = path or run_dir(spark, "stored-summaries")
+        self._built = {}
 
     def read(self, name: str) -> DataFrame | None:
         """A stored summary table, None before anything is stored."""
         return read_or_none(self.spark, f"{self.path}/{name}")
 
+    def whole(self, name: str) -> DataFrame:
+        """A summary table of all raw tables under ``root``, built when first asked for."""
+        if name not in self._built or self.read(name) is None:
+            if not hasattr(self, "_run"):
+                self._run = Run(self.spark, self.root)
+            stats = getattr(self._run, name)()
+            write_stats(stats, f"{self.path}/{name}")
+            self._built[name] = with_day(stats).schema
+        return self.spark.read.schema(self._built[name]).parquet(f"{self.path}/{name}")
+
     def _keep(self, frame: DataFrame, name: str, load: str) -> None:
         """Keep a load's rows by day; the same load again replaces them."""
         frame.write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/{name}/load={load}")
@@ -103,12 +117,14 @@ class StoredSummaries:
             return self.spark.createDataFrame([], "table_name string, dt date, row_count long, changed_ct long")
         run = DayRun(self.spark, self.root, stage(self.spark, self._flagged(self._kept("records", records, every, 0, 1)), "records"),
                      stage(self.spark, chg.distinct_changes(self._kept("changes", changes, every, 1, 1)), "changes"))
-        reports = [self._replace(name, getattr(run, name)(), (from_logs if name in FROM_LOGS else set()) | (from_changes if name in FROM_CHANGES else set()))
-                   for name in SUMMARIES]
-        report = reports[0]
-        for other in reports[1:]:
-            report = report.unionByName(other)
-        return report
+        run.order_wide()  # two summaries need it
+
+        def replace(name: str) -> DataFrame:
+            days = (from_logs if name in FROM_LOGS else set()) | (from_changes if name in FROM_CHANGES else set())
+            return self._replace(name, getattr(run, name)(), days)
+
+        with ThreadPoolExecutor(len(SUMMARIES)) as side_by_side:  # a day's load is small for a cluster
+            return reduce(DataFrame.unionByName, side_by_side.map(replace, SUMMARIES))
 
     def _replace(self, name: str, stats: DataFrame, days: set) -> DataFrame:
         """Store the rows of those ``days`` that differ from what is stored, and report them."""

@@ -4,7 +4,7 @@ Every public function here takes ``(spark, root)`` and returns a
 DataFrame.  They compose the layer operators into one plan per dataset:
 raw logs -> records -> visits / bounces -> visitor summary, changes ->
 routed facts -> wide tables -> product / province summaries, and the
-dashboard reports over those summaries.
+shopping reports; the daily reports on stored summaries are in ``reports``.
 """
 
 from __future__ import annotations
@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import (demo_joins, keywords, routing, serving, shopping, summaries, trade,
-                                traffic)
+from martflow.operators import demo_joins, keywords, routing, shopping, summaries, trade, traffic
 from martflow.sources import changes as chg
 from martflow.sources import lines, logs
+from martflow.sources.sinks import with_day, write_stats
 from martflow.functions.joins import sized_broadcast
 from martflow.plans.staging import Layers, spread, stage
 from martflow.session import run_dir
 from martflow.sources.tables import Tables, camel_columns, find_table
 
-# Fixed "now" for ages, and the day the dashboard reports look at.
+# Fixed "now" for ages.
 AS_OF = "2026-03-09"
-REPORT_DAY = "2026-03-04"
 SHOP_ZONE = "+08:00"
 
 
@@ -164,16 +163,8 @@ class Run:
     def product_dim(self) -> DataFrame:
         return self._products().withColumnRenamed("dim_sku_name", "sku_name")
 
-    def product_stats(self, day: str | None = None) -> DataFrame:
-        """Product summary; with ``day``, only that UTC day's windows.
-
-        Ten-second windows never cross midnight, so keeping the day's
-        measures before the aggregate gives exactly the day's summary rows.
-        """
-        m = self.product_measures()
-        if day:
-            m = m.where(F.to_date(F.timestamp_millis("ts")) == F.to_date(F.lit(day)))
-        sums = summaries.product_window_sums(m)
+    def product_stats(self) -> DataFrame:
+        sums = summaries.product_window_sums(self.product_measures())
         return summaries.with_product_attributes(sums, self.product_dim())
 
 
@@ -375,27 +366,7 @@ def product_stats(spark, root):
     return Run(spark, root).product_stats()
 
 
-# ---------------------------------------------------------------- serving
-def daily_gmv(spark, root):
-    return serving.gmv(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
-
-
-def province_sales(spark, root):
-    return serving.province_sales(province_stats(spark, root), REPORT_DAY)
-
-
-def visitors_by_new_flag(spark, root):
-    return serving.visitors_by_new_flag(visitor_stats(spark, root), REPORT_DAY)
-
-
-def visitor_comparison(spark, root):
-    return serving.visitor_comparison(visitor_stats(spark, root), REPORT_DAY)
-
-
-def visitor_stats_by_channel(spark, root):
-    return serving.visitor_stats_by_channel(visitor_stats(spark, root), REPORT_DAY)
-
-
+# ---------------------------------------------------------------- shopping
 def purchase_funnel(spark, root):
     """How many users get from a product page to cart, order and payment on each day."""
     pages = traffic.page_records(logs.log_records(spread(Tables(spark, root).log_lines), with_user=True))
@@ -419,54 +390,21 @@ def daily_business_report(spark, root, tz: str = SHOP_ZONE):
                                           run.payment_wide(), refunds, tz)
 
 
-def product_keyword_stats(spark, root):
-    """Keyword counts from clicked, carted and ordered products, beside those from searches."""
-    run = Run(spark, root)
-    return keywords.product_keyword_stats(stage(spark, run.product_stats(), "product-stats"), run.t.segment_words)
-
-
-def visitors_by_hour(spark, root):
-    return serving.visitors_by_hour(visitor_stats(spark, root), REPORT_DAY)
-
-
-def hourly_series(spark, root):
-    return serving.hourly_series(visitors_by_hour(spark, root))
-
-
-def top_trademarks(spark, root):
-    return serving.top_trademarks(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
-
-
-def top_categories(spark, root):
-    return serving.top_categories(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
-
-
-def top_spus(spark, root):
-    return serving.top_spus(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
-
-
-def top_trademark_names(spark, root):
-    return serving.top_trademark_names(Run(spark, root).product_stats(day=REPORT_DAY), REPORT_DAY)
-
-
-def top_keywords(spark, root):
-    return serving.top_keywords(keyword_stats(spark, root), REPORT_DAY)
-
-
 SUMMARIES = ("visitor_stats", "product_stats", "province_stats", "keyword_stats")
 
 
 def summary_backfill(spark, root, out: str | None = None):
     """Rebuild the four summary tables under ``out`` (by default a fresh folder in the
     shared folder), partitioned by day, and count rows written per table and day."""
-    from martflow.sources.sinks import write_stats
+    run, fresh = Run(spark, root), out is None
     out = out or run_dir(spark, "summaries")
-    run = Run(spark, root)
     counts = None
     for name in SUMMARIES:
-        path = f"{out}/{name}"
-        write_stats(getattr(run, name)(), path)
-        c = (spark.read.parquet(path).groupBy("dt").count()
+        path, stats = f"{out}/{name}", getattr(run, name)()
+        if not fresh:  # the folder may hold other days, which don't count
+            stats = stage(spark, stats, name)
+        write_stats(stats, path)
+        c = ((spark.read.parquet(path) if fresh else with_day(stats)).groupBy("dt").count()
              .select(F.lit(name).alias("table_name"), "dt", F.col("count").alias("row_count")))
         counts = c if counts is None else counts.unionByName(c)
     return counts

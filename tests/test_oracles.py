@@ -2,7 +2,7 @@
 
 import pytest
 
-from martflow.plans import sql, warehouse
+from martflow.plans import reports, sql, warehouse
 from oracle_compare import compare
 
 NAMES = sql.available()
@@ -14,10 +14,14 @@ ODD = ["quarantine_bad_logs", "new_flag_correction", "split_logs", "unique_visit
        "product_stats", "sensor_lines_parse", "bean_full_join", "search_keywords"]
 
 
+def job(name):
+    return getattr(reports if hasattr(reports, name) else warehouse, name)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_oracle_small(spark, data_dir, name):
     root = str(data_dir / "sf0.001")
-    ok, msg = compare(getattr(warehouse, name)(spark, root), sql.load(name), root, name)
+    ok, msg = compare(job(name)(spark, root), sql.load(name), root, name)
     assert ok, msg
 
 
@@ -28,10 +32,10 @@ def test_matches_oracle_odd(spark, data_dir, name):
         root = data_dir.parent / "odd"
     if not root.exists():
         pytest.skip("no odd tables next to the scale folders")
-    ok, msg = compare(getattr(warehouse, name)(spark, str(root)), sql.load(name), str(root), name)
+    ok, msg = compare(job(name)(spark, str(root)), sql.load(name), str(root), name)
     assert ok, msg
 
 
 def test_every_statement_has_a_job():
     for name in NAMES:
-        assert callable(getattr(warehouse, name, None)), name
+        assert callable(job(name))
