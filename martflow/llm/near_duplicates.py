@@ -412,6 +412,11 @@ def _spread_least(links: DataFrame) -> DataFrame:
     time, and rounds grow with the logarithm of the longest chain.
     """
     spark = links.sparkSession
+    # A text of a large group has links to several leaders.  One link is enough if its leaders are
+    # linked to each other, which many texts have in common.
+    near = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("near"))
+    near = stage(spark, near.select("a", F.col("near")[0].alias("b"), F.expr("slice(near, 2, size(near))").alias("others")), "links-by-text")
+    links = near.select("a", "b").union(near.select("b", F.explode("others")))
     both = stage(spark, links.union(links.select("b", "a")).distinct(), "links-both-ways")
     classes = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("class"))
     while True:
