@@ -21,7 +21,7 @@ from martflow.sources.lines import parse_sensor_lines
 from martflow.sources.sinks import write_topic
 from martflow.streaming import state
 from martflow.streaming.outputs import Outputs
-from martflow.streaming.sinks import start, write_batch
+from martflow.streaming.sinks import ONLY_NEW_ROWS, STATE_ON_DISK, start, write_batch
 
 TOPIC_SCHEMA = "log_id bigint, arrived_at timestamp, value string"
 
@@ -65,7 +65,7 @@ def split_logs_job(raw: DataFrame, out: str, checkpoint: str, trigger=None):
                     f"{out}/quarantine", batch_id)
         df.unpersist()
 
-    return start(both, "split_logs", sink, checkpoint, trigger)
+    return start(both, "split_logs", sink, checkpoint, trigger, conf=STATE_ON_DISK)
 
 
 def page_records_of(topic: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def page_records_of(topic: DataFrame) -> DataFrame:
     return logs.log_records(topic).withColumn("is_new", F.col("raw_is_new"))
 
 
-def unique_visits_job(page_topic: DataFrame, out: str, checkpoint: str, trigger=None):
-    visits = state.unique_visits_stream(page_records_of(page_topic).drop("displays"))
-    return start(visits, "unique_visits", lambda df, b: write_batch(df, out, b), checkpoint, trigger)
+def unique_visits_job(page_topic: DataFrame, out: str, checkpoint: str, keep_ms: int = state.DAY_MS, trigger=None):
+    visits = state.unique_visits_stream(page_records_of(page_topic).drop("displays"), keep_ms)
+    return start(visits, "unique_visits", lambda df, b: write_batch(df, out, b), checkpoint, trigger, conf=STATE_ON_DISK | ONLY_NEW_ROWS)
 
 
 def bounces_job(page_topic: DataFrame, out: str, checkpoint: str, delay: str = "2 seconds 1 millisecond",
@@ -154,7 +154,7 @@ def route_changes_job(raw_changes: DataFrame, read_rules, read_starts, out: str,
         routed.unpersist()
         env.unpersist()
 
-    return start(raw_changes.dropDuplicates(["change_id"]), "route_changes", sink, checkpoint, trigger)
+    return start(raw_changes.dropDuplicates(["change_id"]), "route_changes", sink, checkpoint, trigger, conf=STATE_ON_DISK)
 
 
 def routed_rows(outputs: Outputs) -> DataFrame:

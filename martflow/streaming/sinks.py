@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -17,13 +19,33 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch") -> Data
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+#: For state that grows with the number of devices or changes: it lies on disk, not in the executors' memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+#: For state that expires by the clock: without new rows there is nothing to do.
+ONLY_NEW_ROWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the queries started meanwhile."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def start(df: DataFrame, name: str, sink, checkpoint: str, trigger: dict | None = None,
-          output_mode: str = "append"):
-    """Start a query with a ``foreachBatch`` sink and its own checkpoint folder."""
+          output_mode: str = "append", conf: dict[str, str] | None = None):
+    """Start a query with a ``foreachBatch`` sink, its own checkpoint folder and its own settings."""
     w = (df.writeStream.queryName(name).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).foreachBatch(sink))
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+    with settings(df.sparkSession, conf or {}):
+        return w.start()
 
 
 def tap(df: DataFrame, label: str, checkpoint: str):

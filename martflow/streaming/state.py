@@ -52,99 +52,93 @@ def correct_new_flag_stream(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- unique visits
-VISIT_STATE = "days array<int>"
+VISIT_STATE = "seen boolean"
 DAY_MS = 24 * 3600 * 1000
 
 
-def _first_visits(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "log_id"])
-    day = pdf["ts"] // DAY_MS
-    seen = list(state.get[0]) if state.exists else []
-    new = ~day.duplicated() & ~day.isin(seen)
-    if new.any():
-        state.update((seen + [int(d) for d in day[new]],))
-        yield pdf[new]
+def _first_of_each(batches):
+    """A busy device sends few rows on to its state: the first of each day from every part of the input."""
+    for pdf in batches:
+        yield pdf.sort_values(["ts", "log_id"]).drop_duplicates(["mid", "visit_date"])
+
+
+def _first_visit(keep_ms: int):
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+        elif not state.exists:
+            state.update((True,))
+            state.setTimeoutDuration(keep_ms)
+            yield pd.concat(list(batches), ignore_index=True).sort_values(["ts", "log_id"]).head(1)
+
+    return run
 
 
-def unique_visits_stream(pages: DataFrame) -> DataFrame:
+def unique_visits_stream(pages: DataFrame, keep_ms: int = DAY_MS) -> DataFrame:
     """First entry page to arrive per device and UTC day, emitted once.
 
     Pages may come in any order and however late: there is no watermark that
-    could drop them.  The state is a device's visited days, four bytes each.
+    could drop them.  The state of a device and day goes ``keep_ms`` after it was written.
     """
     entries = pages.where(F.col("is_entry")).withColumn("visit_date", F.to_date(F.timestamp_millis("ts")))
-    return entries.groupBy("mid").applyInPandasWithState(
-        _first_visits, entries.schema, VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return entries.mapInPandas(_first_of_each, entries.schema).groupBy("mid", "visit_date").applyInPandasWithState(
+        _first_visit(keep_ms), entries.schema, VISIT_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
 # ---------------------------------------------------------------- bounces
-BOUNCE_STATE = "ts array<bigint>, log_id array<bigint>, is_entry array<boolean>, extra array<string>"
-
-
-def _bounce_processor(within_ms: int, extra_cols: list[str]):
+def _bounce_processor(within_ms: int, cols: list[str], out_cols: list[str]):
     def run(key, batches, state):
         wm = state.getCurrentWatermarkMs()
-        parts = []
-        if state.exists:
-            ts, ids, ent, ext = state.get
-            parts.append(pd.DataFrame({"ts": list(ts), "log_id": list(ids), "is_entry": list(ent),
-                                       "_extra": list(ext)}))
+        parts = [pd.DataFrame(dict(zip(cols, map(list, state.get))))] if state.exists else []
         if not state.hasTimedOut:
-            for b in batches:
-                if len(b):
-                    extra = (b[extra_cols].astype(object).where(b[extra_cols].notna(), None)
-                             .apply(lambda r: "\u0001".join("" if v is None else "\u0002" + str(v)
-                                                            for v in r), axis=1)
-                             if extra_cols else pd.Series([""] * len(b), index=b.index))
-                    parts.append(pd.DataFrame({"ts": b["ts"].values, "log_id": b["log_id"].values,
-                                               "is_entry": b["is_entry"].values,
-                                               "_extra": extra.values}))
+            parts += [b[cols] for b in batches if len(b)]
         if not parts:
             return
         p = (pd.concat(parts, ignore_index=True).drop_duplicates("log_id")
              .sort_values(["ts", "log_id"]).reset_index(drop=True))
         ts = p["ts"].to_numpy()
         ent = p["is_entry"].to_numpy(dtype=bool)
+        own = ent & ~p["ahead"].to_numpy(dtype=bool)
         n = len(p)
-        ripe = ent & (ts + within_ms <= wm)
+        ripe = own & (ts + within_ms <= wm)
         nxt_ts = np.append(ts[1:], np.iinfo(np.int64).max)
         nxt_ent = np.append(ent[1:], False)
         has_next = np.arange(n) < n - 1
         bounce = ripe & (~has_next | nxt_ent | (nxt_ts - ts >= within_ms))
-        pending = ent & ~ripe
+        pending = own & ~ripe
         # Kept: undecided entries and everything after them, and any page that a
         # future (non-late, so ts >= watermark) entry could still have as successor.
         starts = [int(np.argmax(m)) for m in (pending, ts >= wm) if m.any()]
         if starts:
             keep = p.iloc[min(starts):]
-            state.update((keep["ts"].tolist(), keep["log_id"].tolist(), keep["is_entry"].tolist(),
-                          keep["_extra"].tolist()))
+            state.update(tuple(keep[c].astype(object).where(keep[c].notna(), None).tolist() for c in cols))
             due = int(ts[pending].min()) + within_ms - 1 if pending.any() else int(keep["ts"].max())
             state.setTimeoutTimestamp(max(due, wm + 1))
         else:
             state.remove()
-        out = p[bounce]
-        if len(out):
-            cols = {"log_id": out["log_id"].values, "mid": [key[0]] * len(out), "ts": out["ts"].values}
-            if extra_cols:
-                split = [[None if v == "" else v[1:] for v in s.split("\u0001")] for s in out["_extra"]]
-                for i, c in enumerate(extra_cols):
-                    cols[c] = [row[i] for row in split]
-            yield pd.DataFrame(cols)
+        if bounce.any():
+            yield p[bounce].assign(mid=key[0])[out_cols]
+
     return run
 
 
-def bounces_stream(pages: DataFrame, within_ms: int = 10_000, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Streaming bounce detection with one buffer and one event-time timer per device.
+def bounces_stream(pages: DataFrame, within_ms: int = 10_000, extra: tuple[str, ...] = (), slice_ms: int = 60_000) -> DataFrame:
+    """Streaming bounce detection with one buffer and one event-time timer per device and minute.
 
     ``pages`` must carry a watermark on ``et``.  An entry is decided once
     the watermark passes its ts + ``within_ms``: after that no page that
     is not late can still be its successor within the limit.  Decided
-    rows leave the buffer, so a device keeps only its undecided tail.
+    rows leave the buffer.  Pages from the first ``within_ms`` of a slice also go to the slice
+    before, where they only count as successors; so the minutes of a busy device are decided in different tasks.
     ``extra`` text columns of the entry ride along to the output.
     """
-    cols = ["mid", "log_id", "ts", "is_entry", "et", *extra]
-    out_schema = "log_id bigint, mid string, ts bigint" + "".join(f", {c} string" for c in extra)
-    return pages.select(*cols).groupBy("mid").applyInPandasWithState(
-        _bounce_processor(within_ms, list(extra)), out_schema, BOUNCE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    width = max(slice_ms, within_ms)
+    place = F.floor(F.col("ts") / width)
+    own, before = F.struct(place.alias("slice"), F.lit(False).alias("ahead")), F.struct((place - 1).alias("slice"), F.lit(True).alias("ahead"))
+    slices = F.when(F.col("ts") - place * width < within_ms, F.array(own, before)).otherwise(F.array(own))
+    rows = pages.select("mid", "log_id", "ts", "is_entry", "et", *extra, F.inline(slices))
+    kinds = {"ts": "bigint", "log_id": "bigint", "is_entry": "boolean", "ahead": "boolean"} | dict.fromkeys(extra, "string")
+    out = {"log_id": "bigint", "mid": "string", "ts": "bigint"} | dict.fromkeys(extra, "string")
+    return rows.groupBy("mid", "slice").applyInPandasWithState(
+        _bounce_processor(within_ms, list(kinds), list(out)), ", ".join(f"{c} {t}" for c, t in out.items()),
+        ", ".join(f"{c} array<{t}>" for c, t in kinds.items()), "append", GroupStateTimeout.EventTimeTimeout)

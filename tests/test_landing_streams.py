@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EPOCH, change, changes, log, log_lines
-from martflow.operators import routing, trade
+from martflow.operators import routing, trade, traffic
 from martflow.sources import changes as chg
 from martflow.streaming import jobs, landing
 from martflow.streaming.outputs import Outputs
@@ -203,3 +203,25 @@ def test_wide_rows_take_the_values_of_their_batch(spark, run_in_steps, tmp_path)
     out = run_in_steps([order(1), order(2)], job)
     rows = json_table(spark.read.text(f"{out}/dwm_order_wide"), trade.wide_schema(trade.ORDER_WIDE_COLUMNS)).orderBy("detail_id").collect()
     assert [(r.detail_id, r.tm_name, r.user_age, r.province_name, str(r.split_total_amount)) for r in rows] == [(1, "old", 26, "North", "1.50"), (2, "new", 26, "North", "1.50")]
+
+
+def test_expired_visits_count_again(spark, run_in_steps):
+    t = int(EPOCH.timestamp() * 1000)
+    job = lambda raw, out, checkpoint: jobs.unique_visits_job(raw, out, checkpoint, keep_ms=1)
+    # State that has expired goes with the next rows of any device.
+    out = run_in_steps([log_lines(spark, [log(mid, t + i)]) for i, mid in enumerate("aba")], job)
+    assert sorted(r.mid for r in spark.read.parquet(out).collect()) == ["a", "a", "b"]
+
+
+def test_bounces_of_a_busy_device_equal_the_batch_rule(spark, run_in_steps):
+    """One device with pages every few seconds over many minutes, seen by several tasks."""
+    t = int(EPOCH.timestamp() * 1000)
+    pages = [log("kiosk", t + 4_700 * i, last=None if i % 3 else "home", ch=None if i % 5 else "web") for i in range(400)]
+    end = [log("z", t + 10**9 + i) for i in range(2)]
+    lines = [log_lines(spark, part) for part in (pages[:150], pages[150:], end[:1], end[1:])]
+    lines = [f.withColumn("log_id", F.col("log_id") + 1000 * i) for i, f in enumerate(lines)]
+    out = run_in_steps(lines, jobs.bounces_job)
+    whole = jobs.page_records_of(lines[0].union(lines[1]))
+    want = traffic.bounces(whole, extra=("vc", "ch", "ar", "is_new"))
+    found = spark.read.parquet(out).where("mid = 'kiosk'").drop("batch")
+    assert want.count() > 50 and found.exceptAll(want.select(found.columns)).count() == want.select(found.columns).exceptAll(found).count() == 0
