@@ -1,9 +1,9 @@
 """Search-text segmentation into keywords, as a Spark generator plus a dictionary join.
 
 Latin letters and digits form tokens on their own.  A run of Han
-characters has no spaces, so every substring of the run up to the
-longest dictionary word is generated and equi-joined to the dictionary;
-a run in which no word occurs is kept whole.
+characters has no spaces, so words may begin at each of its characters.  A table
+of how words begin tells how long they can be from there on; only
+substrings of these lengths are looked up.  A run in which no word occurs is kept whole.
 """
 
 from __future__ import annotations
@@ -31,14 +31,11 @@ def keyword_tokens(searches: DataFrame, dictionary: DataFrame, keys: tuple[str,
     runs = s.select(*keys, F.posexplode(F.regexp_extract_all("_t", F.lit(HAN_RUN), 0))
                     .alias("_run_no", "_run"))
     words = dictionary.select(F.col("word").alias("_cand")).where(F.length("_cand") > 0).distinct()
-    max_len = F.lit(dictionary.agg(F.max(F.length("word"))).first()[0] or 0)
-    starts = runs.select(*keys, "_run_no", "_run",
-                         F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_start"))
-    cands = (starts.select(*keys, "_run_no", "_run", "_start",
-                           F.explode(F.sequence(F.lit(1), F.least(max_len, F.length("_run") -
-                                                                 F.col("_start") + 1)))
-                           .alias("_len"))
-             .where(F.col("_len") >= 1)
+    beginnings = words.groupBy(F.substring("_cand", 1, 2).alias("_head")).agg(F.collect_set(F.length("_cand")).alias("_lengths"))
+    starts = runs.select(*keys, "_run_no", "_run", F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_start"))
+    heads = F.array_distinct(F.array(*(F.expr(f"substring(_run, _start, {n})") for n in (1, 2))))
+    cands = (starts.withColumn("_head", F.explode(heads)).join(sized_broadcast(beginnings), "_head")
+             .withColumn("_len", F.explode("_lengths")).where(F.col("_start") + F.col("_len") - 1 <= F.length("_run"))
              .select(*keys, "_run_no", F.expr("substring(_run, _start, _len)").alias("_cand")))
     hits = cands.join(sized_broadcast(words), "_cand")
     whole = runs.join(hits.select(keys[0], "_run_no").distinct(), [keys[0], "_run_no"], "left_anti")
@@ -65,3 +62,12 @@ def product_keyword_stats(stats: DataFrame, dictionary: DataFrame) -> DataFrame:
     found = (counts.select("stt", "edt", "spu_name", F.inline(each)).where("n > 0").join(words, "spu_name")
              .groupBy("keyword", "source", "stt", "edt").agg(F.sum("n").alias("ct")))
     return found.select("keyword", "ct", "source", "stt", "edt", F.unix_millis(F.current_timestamp()).alias("ts"))
+
+
+def review_keywords(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """In how many reviews of each product a keyword occurs, and in how many good ones.
+
+    ``reviews`` has ``review``, which tells them apart, ``spu_id``, ``good`` and ``text``.
+    """
+    words = keyword_tokens(reviews, dictionary, ("review", "spu_id", "good")).distinct()
+    return words.groupBy("spu_id", "keyword").agg(F.count("*").alias("review_ct"), F.count_if("good").alias("good_ct"))

@@ -374,6 +374,16 @@ def purchase_funnel(spark, root):
     return shopping.purchase_funnel(shopping.funnel_actions(pages, changes))
 
 
+def review_keywords(spark, root):
+    """The words that buyers use in reviews of each product, found with the full dictionary."""
+    inserts = _changes(spark, root).where((F.col("database") == "shopdb") & (F.col("table_name") == "comment_info") & (F.col("type") == "insert"))
+    field = lambda name: F.get_json_object("after", f"$.{name}")
+    spu = F.when(field("spu_id").rlike("^-?[0-9]+$"), field("spu_id").try_cast("bigint"))
+    reviews = inserts.select(F.col("change_id").alias("review"), spu.alias("spu_id"), field("appraise").eqNullSafe("1201").alias("good"), field("comment_txt").alias("text"))
+    reviews = stage(spark, reviews.where("spu_id is not null and text is not null"), "reviews")
+    return keywords.review_keywords(reviews, Tables(spark, root).lexicon)
+
+
 def skus_bought_together(spark, root):
     """The ten SKUs most often bought with each SKU, for recommendations."""
     changes = _changes(spark, root).where(F.col("database") == "shopdb")

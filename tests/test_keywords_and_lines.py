@@ -1,6 +1,7 @@
 """Search segmentation and the demo line streams (made-up texts and lines)."""
 
 import random
+import re
 
 from builders import T0
 from martflow.operators import demo_joins, keywords
@@ -78,3 +79,19 @@ def test_bean_interval_pairs(spark):
                                  ("right", "a,F,106"), ("right", "b,F,100")])
     got = sorted(r.right_ts for r in demo_joins.bean_interval_join(left, right).collect())
     assert got == [95, 105]
+
+
+def test_only_lengths_that_words_have_are_looked_up(spark):
+    """Words of one character, long words, and words that begin alike."""
+    words = ["茶", "茶叶", "茶叶蛋", "手机", "手机充电器套装大", "a手", ""]
+    texts = ["茶叶蛋手机充电器套装大茶", "手", "机茶 X1手机a手", "叶蛋"]
+    dictionary = spark.createDataFrame([(w,) for w in words + words[:2]], "word string")
+    searches = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "log_id long, ts long, text string")
+    found = sorted((r.log_id, r.keyword) for r in keywords.keyword_tokens(searches, dictionary).collect())
+    expected = []
+    for i, t in enumerate(texts):
+        expected += [(i, w) for w in re.findall("[a-z0-9]+", t.lower())]
+        for run in re.findall("[\u4e00-\u9fff]+", t):
+            hits = [w for w in words if w for at in range(len(run)) if run.startswith(w, at)]
+            expected += [(i, w) for w in hits or [run]]
+    assert found == sorted(expected)

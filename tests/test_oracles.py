@@ -11,7 +11,7 @@ ODD = ["quarantine_bad_logs", "new_flag_correction", "split_logs", "unique_visit
        "late_arrivals", "capture_changes", "quarantine_bad_changes", "route_changes",
        "unrouted_changes", "dimension_upsert", "live_trademark_table", "order_wide",
        "payment_wide", "unmatched_order_lines", "unmatched_payments", "dimension_misses",
-       "product_stats", "sensor_lines_parse", "bean_full_join", "search_keywords"]
+       "product_stats", "sensor_lines_parse", "bean_full_join", "search_keywords", "review_keywords"]
 
 
 def job(name):
