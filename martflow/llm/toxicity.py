@@ -82,10 +82,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     if not known[1]:
         return ToxicityModel()
     prior = min(0.9, known[1] / known[0])
-    chance = lambda by, n: F.pmod(F.xxhash64(by, F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(1, n))
-    some = texts.where(chance("text", texts.count())).select("text", F.lit(0).alias("toxic"))
+    chance = lambda n, *by: F.pmod(F.xxhash64(*by, F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(1, n))
+    some = texts.where(chance(texts.count(), "doc_id", "text")).select("text", F.lit(0).alias("toxic"))
     # About ``sample`` ids at most, so they can go to all tasks.
-    examples = F.broadcast(marks.where("toxic = 1").where(chance("doc_id", known[1])).select("doc_id"))
+    examples = F.broadcast(marks.where("toxic = 1").where(chance(known[1], "doc_id")).select("doc_id"))
     bad = texts.join(examples, "doc_id").select("text", F.lit(1).alias("toxic"))
     chosen = bad.union(some)
 
