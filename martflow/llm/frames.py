@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.joins import sized_broadcast
 from martflow.plans.staging import stage
 
 
@@ -21,35 +19,13 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def likely_in(wanted: DataFrame, key: str, bits: int = 26) -> Callable[[str], Column]:
-    """A test whether a column may hold one of the hashes in column ``key`` of ``wanted``.
+def join_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join ``doc_id, text, text_key`` with the rows of ``wanted`` that name a text by ``doc_id`` and ``text_key``.
 
-    It looks them up in a bitmap of ``2**bits`` bits at most.  Put before a join, it
-    sorts out nearly all rows without a partner where they are read, so these
-    aren't shuffled.  Rows that have one always pass.
+    Up to a bounded number, the names go to the texts, which then aren't shuffled.
     """
-    spot = F.pmod(F.col(key), F.lit(1 << bits))
-    words = wanted.select(F.shiftright(spot, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod({key}, {1 << bits}) & 63))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    place, held = words["word"].to_numpy(), words["bits"].to_numpy().view(np.uint64)
-    order = np.argsort(place)
-    place, held = np.append(place[order], 1 << bits), np.append(held[order], np.uint64(0))
-
-    @F.pandas_udf("boolean")
-    def maybe(keys):
-        import pandas as pd
-
-        spots = keys.to_numpy(np.int64) & ((1 << bits) - 1)
-        at = np.searchsorted(place, spots >> 6)
-        return pd.Series((place[at] == spots >> 6) & ((held[at] >> (spots & 63).astype(np.uint64)) & np.uint64(1) == 1))
-
-    return maybe
-
-
-def join_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join ``doc_id, text, text_key`` with the rows of ``wanted`` that name a text by ``doc_id`` and ``text_key``."""
-    named = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
-    found = texts.where(likely_in(wanted, "text_key")("text_key"))
-    return found.join(named, (found["text_key"] == named["wanted_key"]) & found["doc_id"].eqNullSafe(named["wanted_id"])).drop("wanted_id", "wanted_key")
+    named = sized_broadcast(wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"}))
+    return texts.join(named, (texts["text_key"] == named["wanted_key"]) & texts["doc_id"].eqNullSafe(named["wanted_id"])).drop("wanted_id", "wanted_key")
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,7 +35,7 @@ def keep_rows(docs: DataFrame, kept: DataFrame, doc_id: str = "doc_id", text: st
     have it.  Only repeated rows go through a grouping by their key.  Columns of
     ``docs`` may have any names, since they travel inside one struct.
     """
-    kept = stage(docs.sparkSession, kept.select("doc_id", "text_key", "copies"), "kept-documents")
+    kept = sized_broadcast(stage(docs.sparkSession, kept.select("doc_id", "text_key", "copies"), "kept-documents"))
     rows = docs.select(F.struct("*").alias("row"), docs[doc_id].cast("long").alias("id"), text_key(docs[text]).alias("key"))
     on = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["key"] == kept["text_key"])
     if kept.where("copies > 1").isEmpty():

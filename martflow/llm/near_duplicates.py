@@ -31,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import join_texts, keep_rows, likely_in, whole_texts
+from martflow.functions.joins import sized_broadcast
+from martflow.llm.frames import join_texts, keep_rows, whole_texts
 from martflow.llm.kernels import mix, offsets, packed, shingle_hashes, within, word_hashes
 from martflow.plans.staging import stage
 
@@ -49,7 +50,7 @@ ELEMENTS = 1 << 20
 #: Further spanning forests that a block yields where links need an exact check.
 SPARE = 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-_CELLS = 1 << 19
+_CELLS = 1 << 17
 
 
 def _poisson_counts() -> np.ndarray:
@@ -359,7 +360,7 @@ def _classes(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFra
     spark = sketches.sparkSession
     banded = sketches.select("node", F.explode("bands").alias("bucket"))
     several = stage(spark, banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket"), "shared-buckets")
-    members = stage(spark, banded.where(likely_in(several, "bucket")("bucket")).join(several, "bucket").select("bucket", "node").distinct(), "bucket-members")
+    members = stage(spark, banded.join(sized_broadcast(several), "bucket").select("bucket", "node").distinct(), "bucket-members")
     if members.isEmpty():
         return None
     # The same texts often meet in several bands; one of these buckets is enough.
@@ -367,7 +368,7 @@ def _classes(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFra
     once = stage(spark, alike.groupBy("n", "nodes").agg(F.min("bucket").alias("bucket")).select("bucket", "n"), "different-buckets")
     members = stage(spark, members.join(once, "bucket"), "bucket-members")
     nodes = stage(spark, members.select("node").distinct(), "bucket-nodes")
-    known = stage(spark, sketches.where(likely_in(nodes, "node")("node")).join(nodes, "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
+    known = stage(spark, sketches.join(sized_broadcast(nodes), "node").groupBy("node").agg(F.first("signature").alias("one")), "bucket-signatures")
 
     found, rounds, other = [], [], known.select(F.col("node").alias("leader"), F.col("one").alias("other"))
     # Similar texts share many buckets; if the smallest node leads, it is often the same, so they get few links.
