@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.frames import join_texts, keep_rows, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, tidy, whole_texts
 from martflow.plans.staging import stage
 
 BLANK = b" \t\n\v\f\r"
@@ -85,7 +85,7 @@ def find_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     texts = whole_texts(docs, doc_id, text).withColumn("text_key", F.xxhash64("text"))
-    rows = stage(spark, texts.mapInArrow(_fingerprinted, "doc_id long, text_key long, n_chars long, mark long, length long, sha binary"), "text-fingerprints")
+    rows = stage(spark, texts.mapInArrow(tidy(_fingerprinted), "doc_id long, text_key long, n_chars long, mark long, length long, sha binary"), "text-fingerprints")
     rows = rows.withColumn("split", F.lit(None).cast("binary"))
 
     # Do texts with equal fingerprints agree in every piece?

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.joins import sized_broadcast
-from martflow.llm.frames import join_texts, keep_rows, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, tidy, whole_texts
 from martflow.llm.kernels import mix, offsets, packed, shingle_hashes, within, word_hashes
 from martflow.plans.staging import stage
 
@@ -275,7 +275,7 @@ def _shingles_of(needed: DataFrame, sketches: DataFrame, texts: DataFrame) -> Da
     spark = needed.sparkSession
     where = stage(spark, sketches.join(needed.distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("at")).select("node", "at.*"), "close-texts")
     found = join_texts(texts, where).select("node", "text")
-    return stage(spark, found.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), "close-shingles")
+    return stage(spark, found.mapInArrow(tidy(_shingled), "node long, shingles array<long>").dropDuplicates(["node"]), "close-shingles")
 
 
 def _settle(close: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -442,7 +442,7 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     texts = whole_texts(docs, doc_id, text).withColumn("text_key", F.xxhash64("text"))
-    sketches = stage(spark, texts.mapInArrow(_sketched, "doc_id long, text_key long, node long, bands array<long>, signature binary"), "signatures")
+    sketches = stage(spark, texts.mapInArrow(tidy(_sketched), "doc_id long, text_key long, node long, bands array<long>, signature binary"), "signatures")
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("class_id"), F.col("text_key").alias("class_key"))
     firsts = stage(spark, sketches.groupBy("node").agg(F.min(first).alias("first")), "first-documents")
     classes = _classes(sketches, texts, threshold)

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martflow.llm.frames import whole_texts
+from martflow.llm.frames import tidy, whole_texts
 from martflow.llm.kernels import code_points
 
 _GEAR = np.random.default_rng(17).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -136,4 +136,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
                 ], ["doc_id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"])
         coder.forget()  # the worker lives on and may have other work next
 
-    return whole_texts(docs, doc_id, text).mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string, ids_sha256 string, decoded_sha256 string")
+    return whole_texts(docs, doc_id, text).mapInArrow(tidy(run), "doc_id long, n_tokens long, ids binary, decoded string, ids_sha256 string, decoded_sha256 string")
