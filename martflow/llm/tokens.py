@@ -57,10 +57,6 @@ class ChunkEncoder:
         #: Marks that this tokenizer sets apart from a letter before them.
         self.marks = tuple(m for m in ".," if self._ids(f"ab{m}") == self._ids("ab") + self._ids(m))
         self.max_words, self.max_chunks = max_words, max_chunks
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all chunks and words."""
         self.words: dict[str, bytes] = {"": b""}
         self.chunks: dict[str, bytes] = {}
 
@@ -134,6 +130,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
                     pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
                     pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string()),
                 ], ["doc_id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"])
-        coder.forget()  # the worker lives on and may have other work next
 
     return whole_texts(docs, doc_id, text).mapInArrow(tidy(run), "doc_id long, n_tokens long, ids binary, decoded string, ids_sha256 string, decoded_sha256 string")
