@@ -6,7 +6,7 @@ import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.joins import sized_broadcast
@@ -18,6 +18,15 @@ def whole_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return docs.select(docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
 
 
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From now on the session hands texts to Python in batches of about ``size`` at most, not 64 MB.
+
+    A batch lies in memory twice, in the executor and in its worker, and its
+    buffers double as they grow, so large ones cost far more than they hold.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
     """``run`` for ``mapInArrow``; at its end the worker, which lives on, gives memory that it no longer needs back to the machine."""
     def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

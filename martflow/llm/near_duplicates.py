@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.joins import sized_broadcast
-from martflow.llm.frames import join_texts, keep_rows, tidy, whole_texts
+from martflow.llm.frames import join_texts, keep_rows, small_batches, tidy, whole_texts
 from martflow.llm.kernels import mix, offsets, packed, shingle_hashes, within, word_hashes
 from martflow.plans.staging import stage
 
@@ -441,6 +441,7 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     text are judged alike.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = whole_texts(docs, doc_id, text).withColumn("text_key", F.xxhash64("text"))
     sketches = stage(spark, texts.mapInArrow(tidy(_sketched), "doc_id long, text_key long, node long, bands array<long>, signature binary"), "signatures")
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("class_id"), F.col("text_key").alias("class_key"))

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martflow.llm.frames import tidy, whole_texts
+from martflow.llm.frames import small_batches, tidy, whole_texts
 from martflow.llm.kernels import code_points
 
 _GEAR = np.random.default_rng(17).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -131,4 +131,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
                     pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string()),
                 ], ["doc_id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"])
 
+    small_batches(docs.sparkSession)
     return whole_texts(docs, doc_id, text).mapInArrow(tidy(run), "doc_id long, n_tokens long, ids binary, decoded string, ids_sha256 string, decoded_sha256 string")
