@@ -65,6 +65,8 @@ def province_stats(order_wide: DataFrame, window: str = WINDOW, amount_scale: in
     """Order amount and distinct orders per window and province, at order time.
 
     ``amount_scale=0`` rounds each line to whole units before summing.
+    Lines are summed by order first, so orders are counted as rows and no set of
+    ids is held; in a stream, both sums keep state until the window closes.
     """
     df = order_wide
     if "et" not in df.columns:
@@ -74,13 +76,8 @@ def province_stats(order_wide: DataFrame, window: str = WINDOW, amount_scale: in
         amount = F.round(amount, amount_scale)
     keys = ["province_id", "province_name", "province_area_code", "province_iso_code",
             "province_3166_2_code"]
-    g = df.groupBy(F.window("et", window).alias("_w"), *keys)
-    if df.isStreaming:
-        agg = g.agg(F.sum(amount).cast(MONEY).alias("order_amount"),
-                    F.size(F.collect_set("order_id")).cast("long").alias("order_count"))
-    else:
-        agg = g.agg(F.sum(amount).cast(MONEY).alias("order_amount"),
-                    F.countDistinct("order_id").alias("order_count"))
+    orders = df.groupBy(F.window("et", window).alias("_w"), *keys, "order_id").agg(F.sum(amount).alias("_amount"))
+    agg = orders.groupBy("_w", *keys).agg(F.sum("_amount").cast(MONEY).alias("order_amount"), F.count("order_id").alias("order_count"))
     return _window_text(agg).withColumn("ts", _now_ms()).select(*PROVINCE_COLUMNS)
 
 
@@ -111,25 +108,18 @@ def product_measure_frame(df: DataFrame, ts_ms, sku, measures: dict, id_kind: st
 def product_window_sums(measures: DataFrame, window: str = WINDOW) -> DataFrame:
     """Measure sums and distinct order counts per window and SKU (before attributes).
 
-    Batch form: a first aggregate per (window, sku, order id) collapses
-    repeats of an order, so the second one counts distinct orders by
-    counting rows; both aggregates combine map-side, and a hot SKU never
-    builds a set in memory.  Streaming form: sets per window, which the
-    watermark bounds.
+    A first aggregate per (window, sku, order id) collapses repeats of an
+    order, so the second one counts distinct orders by counting rows; both
+    combine map-side, and a hot SKU never builds a set in memory.  In a
+    stream, both keep their state until the watermark closes the window.
     """
     if "et" not in measures.columns:
         measures = with_event_time(measures)
     sums = [F.sum(m).alias(m) for m in PRODUCT_MEASURES]
     w = F.window("et", window).alias("_w")
-    if measures.isStreaming:
-        counts = [F.size(F.collect_set(F.when(F.col("id_kind") == k, F.col("oid")))).cast("long")
-                  .alias(name) for k, name in ID_KINDS.items()]
-        agg = measures.groupBy(w, "sku_id").agg(*sums, *counts, F.min("ts").alias("ts"))
-    else:
-        per_id = measures.groupBy(w, "sku_id", "id_kind", "oid").agg(*sums, F.min("ts").alias("ts"))
-        counts = [F.count(F.when((F.col("id_kind") == k) & F.col("oid").isNotNull(), F.lit(1)))
-                  .alias(name) for k, name in ID_KINDS.items()]
-        agg = per_id.groupBy("_w", "sku_id").agg(*sums, *counts, F.min("ts").alias("ts"))
+    per_id = measures.groupBy(w, "sku_id", "id_kind", "oid").agg(*sums, F.min("ts").alias("ts"))
+    counts = [F.count(F.when((F.col("id_kind") == k) & F.col("oid").isNotNull(), F.lit(1))).alias(name) for k, name in ID_KINDS.items()]
+    agg = per_id.groupBy("_w", "sku_id").agg(*sums, *counts, F.min("ts").alias("ts"))
     return _window_text(agg)
 
 

@@ -7,8 +7,8 @@ log_raw AS (
 log_parsed AS (
   SELECT log_id, arrived_at, value, j,
          json_extract_string(j, '$.common.mid') AS mid,
-         CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT')
-              THEN CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts
+         CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(trunc(CAST(json_extract(j, '$.ts') AS DOUBLE)) AS BIGINT) END AS ts
   FROM log_raw
 ),
 records AS (

@@ -16,21 +16,22 @@ LOG_SCHEMA = (
     "page struct<page_id string, last_page_id string, item string, item_type string, "
     "during_time bigint, source_type string>, "
     "displays array<struct<display_type string, item string, item_type string>>, "
-    "ts bigint"
+    "ts double"  # 1.7e12 and 1700000000000.0 are numbers too; whole milliseconds stay exact
 )
 
 
 def parse_log_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines plus the parsed record and a quarantine ``reason`` (null for good records).
+    """Raw lines plus the parsed record, its ``ts`` in whole ms and a quarantine ``reason`` (null for good records).
 
     Reasons, in order: 'unparseable' (not a JSON object), 'no_mid', 'no_ts'.
     """
     # from_json keeps fields read before a syntax error, so the object test is separate.
     parsed = (raw.withColumn("r", F.from_json(F.col("value"), LOG_SCHEMA))
+              .withColumn("ts", F.col("r.ts").try_cast("bigint"))
               .withColumn("_obj", is_json_object("value")))
     reason = (F.when(~F.col("_obj"), F.lit("unparseable"))
               .when(F.col("r.common.mid").isNull(), F.lit("no_mid"))
-              .when(F.col("r.ts").isNull(), F.lit("no_ts")))
+              .when(F.col("ts").isNull(), F.lit("no_ts")))
     return parsed.withColumn("reason", reason).drop("_obj")
 
 
@@ -56,7 +57,7 @@ def log_records(raw: DataFrame, with_user: bool = False) -> DataFrame:
         F.col("r.page.item_type").alias("item_type"),
         F.col("r.page.during_time").alias("during_time"),
         F.col("r.displays").alias("displays"),
-        F.col("r.ts").alias("ts"),
+        "ts",
         *([F.col("r.common.uid").alias("uid")] if with_user else []),
     ).withColumn("is_entry", ~F.col("is_start") & F.col("last_page_id").isNull())
 

@@ -80,10 +80,14 @@ def unique_visits_job(page_topic: DataFrame, out: str, checkpoint: str, keep_ms:
 
 def bounces_job(page_topic: DataFrame, out: str, checkpoint: str, delay: str = "2 seconds 1 millisecond",
                 within_ms: int = 10_000, trigger=None):
+    """Bounces with their measures' columns and, as ``value``, the page's JSON as it came.
+
+    Only an entry can bounce, so the state holds the JSON of no other page.
+    """
     pages = page_records_of(page_topic).withColumn("et", F.timestamp_millis("ts")) \
-        .withWatermark("et", delay)
-    b = state.bounces_stream(pages, within_ms, extra=("vc", "ch", "ar", "is_new"))
-    return start(b, "bounces", lambda df, i: write_batch(df, out, i), checkpoint, trigger)
+        .withWatermark("et", delay).withColumn("value", F.when(F.col("is_entry"), F.col("value")))
+    b = state.bounces_stream(pages, within_ms, extra=("vc", "ch", "ar", "is_new", "value"))
+    return start(b, "bounces", lambda df, i: write_batch(df, out, i), checkpoint, trigger, conf=STATE_ON_DISK)
 
 
 def visitor_stats_job(page_topic: DataFrame, visits: DataFrame, bounced: DataFrame, out: str,

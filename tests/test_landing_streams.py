@@ -222,6 +222,6 @@ def test_bounces_of_a_busy_device_equal_the_batch_rule(spark, run_in_steps):
     lines = [f.withColumn("log_id", F.col("log_id") + 1000 * i) for i, f in enumerate(lines)]
     out = run_in_steps(lines, jobs.bounces_job)
     whole = jobs.page_records_of(lines[0].union(lines[1]))
-    want = traffic.bounces(whole, extra=("vc", "ch", "ar", "is_new"))
+    want = traffic.bounces(whole, extra=("vc", "ch", "ar", "is_new", "value"))
     found = spark.read.parquet(out).where("mid = 'kiosk'").drop("batch")
     assert want.count() > 50 and found.exceptAll(want.select(found.columns)).count() == want.select(found.columns).exceptAll(found).count() == 0

@@ -20,6 +20,15 @@ def test_quarantine_reasons(spark):
     assert logs.log_records(raw).count() == 1
 
 
+
+def test_any_number_is_a_time(spark):
+    """A time may be written with a fraction or an exponent, but not as text."""
+    written = ["1772409600000", "1772409600000.0", "1772409600000.9", "1.7724096e12", "-5", '"1772409600000"', '"NaN"', "true", "null", "[1]"]
+    raw = log_lines(spark, ['{"common": {"mid": "a"}, "ts": %s}' % t for t in written])
+    assert [r.ts for r in logs.log_records(raw).orderBy("log_id").collect()] == [1772409600000] * 4 + [-5]
+    assert {r.reason for r in logs.quarantine_bad_logs(raw).collect()} == {"no_ts"}
+
+
 def test_truncated_line_is_unparseable(spark):
     # A line cut in the middle of a nested object: the fields read before the cut must not count.
     good = log("m1", T0, displays=[{"item": "1", "item_type": "sku_id"}])
