@@ -56,17 +56,19 @@ def test_product_stream_counts_orders_without_sets(spark, tmp_path):
     rows = spark.range(300).select((1_000 * (F.col("id") / 5).cast("long")).alias("ts"), (F.col("id") % 2).alias("sku"), (F.col("id") / 4).cast("long").alias("oid"))
     end = spark.createDataFrame([(10**9, 0, 0)], rows.schema)
 
-    def sums(df):
-        return summaries.product_window_sums(summaries.with_event_time(summaries.product_measure_frame(
-            df, "ts", "sku", {"order_amount": F.lit(2)}, "order", F.col("oid"))).withWatermark("et", "2 seconds"))
+    def measure(df, name, kind=None, order=None):
+        return summaries.with_event_time(summaries.product_measure_frame(df, "ts", "sku", {name: F.lit(2)}, kind, order)).withWatermark("et", "2 seconds")
+
+    def sums(read):
+        return summaries.product_window_sums(measure(read(), "order_amount", "order", F.col("oid")).unionByName(measure(read(), "click_ct")))
 
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     for part in (rows.where("id < 111"), rows.where("id >= 111"), end):
         part.coalesce(1).write.mode("append").parquet(source)
-        query = (sums(spark.readStream.schema(rows.schema).parquet(source)).writeStream.format("parquet").trigger(availableNow=True)
+        query = (sums(lambda: spark.readStream.schema(rows.schema).parquet(source)).writeStream.format("parquet").trigger(availableNow=True)
                  .option("checkpointLocation", str(tmp_path / "checkpoint")).start(out))
         query.awaitTermination()
-    found, want = spark.read.parquet(out), sums(rows)
+    found, want = spark.read.parquet(out), sums(lambda: rows)
     assert want.count() == 12
     assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
 
