@@ -225,3 +225,25 @@ def test_bounces_of_a_busy_device_equal_the_batch_rule(spark, run_in_steps):
     want = traffic.bounces(whole, extra=("vc", "ch", "ar", "is_new", "value"))
     found = spark.read.parquet(out).where("mid = 'kiosk'").drop("batch")
     assert want.count() > 50 and found.exceptAll(want.select(found.columns)).count() == want.select(found.columns).exceptAll(found).count() == 0
+
+
+def _many_devices(spark, devices=600):
+    """Two pages of each of many devices, then two far later ones that close all."""
+    t = int(EPOCH.timestamp() * 1000)
+    pages = [log(f"m{i}", t + 60_000 * (i % 7) + at, last=last) for i in range(devices) for at, last in ((0, None), (5_000 + 10_000 * (i % 2), "home"))]
+    lines = [log_lines(spark, part) for part in (pages, [log("z", t + 10**9)], [log("z", t + 10**9 + 1)])]
+    return [f.withColumn("log_id", F.col("log_id") + 10_000 * i) for i, f in enumerate(lines)]
+
+
+def test_many_devices_share_few_bounce_buffers(spark, run_in_steps):
+    """Python is called once for each buffer, so their number must not follow the number of devices."""
+    queries = []
+
+    def job(raw, out, checkpoint):
+        queries.append(jobs.bounces_job(raw, out, checkpoint))
+        return queries[-1]
+
+    out = run_in_steps(_many_devices(spark), job)
+    found = sorted(r.mid for r in spark.read.parquet(out).where("mid != 'z'").collect())
+    assert found == sorted(f"m{i}" for i in range(600) if i % 2)
+    assert 0 < max(s.numRowsTotal for q in queries for p in q.recentProgress for s in p.stateOperators) <= 256
