@@ -247,3 +247,11 @@ def test_many_devices_share_few_bounce_buffers(spark, run_in_steps):
     found = sorted(r.mid for r in spark.read.parquet(out).where("mid != 'z'").collect())
     assert found == sorted(f"m{i}" for i in range(600) if i % 2)
     assert 0 < max(s.numRowsTotal for q in queries for p in q.recentProgress for s in p.stateOperators) <= 256
+
+
+def test_the_first_visit_of_a_batch_counts_once(spark, run_in_steps):
+    """Pages of a device come out of order within a batch, and more of them in the next one."""
+    t = int(EPOCH.timestamp() * 1000)
+    frames = [log_lines(spark, [log("a", t + 9), log("a", t + 5), log("b", t + 7), log("a", t + 8)]), log_lines(spark, [log("a", t + 1), log("c", t + 2)])]
+    out = run_in_steps(frames, jobs.unique_visits_job)
+    assert sorted((r.mid, r.ts - t) for r in spark.read.parquet(out).collect()) == [("a", 5), ("b", 7), ("c", 2)]
