@@ -215,7 +215,7 @@ def test_a_text_refuted_by_its_leader_meets_those_that_others_joined_to_it(spark
     one = np.arange(near_duplicates.COORDINATES).astype("<u2")
     two = np.where(one < 20, 9999, one).astype("<u2")
     judged = spark.createDataFrame([(5, 1, 0, 0.82), (5, 2, 0, 0.75)], "bucket long, node long, leader long, likeness double")
-    classes = spark.createDataFrame([(0, (False, 0, 0)), (2, (False, 0, 0))], "node long, first struct<none: boolean, class_id: long, class_key: long>")
+    classes = spark.createDataFrame([(0, 0), (2, 0)], "node long, class long")
     known = spark.createDataFrame([(1, bytearray(one.tobytes())), (2, bytearray(two.tobytes()))], "node long, one binary")
     links, _ = near_duplicates._links_to_taken(judged, classes, known, 0.8)
     assert [{r.node, r.leader} for r in links.collect()] == [{1, 2}]
