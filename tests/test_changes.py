@@ -137,3 +137,9 @@ def test_dimension_tables_are_created_once(spark, tmp_path):
     routing.ensure_dimension_tables(ddl, root)
     t = spark.read.parquet(f"{root}/dim_a")
     assert t.columns == ["id", "x"] and t.count() == 1
+
+
+def test_records_of_a_table_are_told_by_their_topic(spark):
+    rows = [(1, "source.shopdb.order_info"), (2, "source.shopdb.order_detail"), (3, "source.other.order_info"), (4, "order_info"), (5, None)]
+    raw = spark.createDataFrame(rows, "change_id long, topic string")
+    assert [r["change_id"] for r in chg.records_of_table(raw, "shopdb", "order_info").collect()] == [1]
