@@ -3,6 +3,8 @@
 import decimal
 import random
 
+from pyspark.sql import functions as F
+
 from builders import T0, change, changes, text_time
 from martflow.functions.joins import interval_join
 from martflow.operators import serving, summaries, trade
@@ -100,6 +102,13 @@ def test_distinct_orders_per_window(spark):
     assert (r.order_ct, r.paid_order_ct, r.order_amount, r.payment_amount) == (2, 1, D("22.00"), D("2.00"))
 
 
+def test_rows_without_an_order_are_shuffled_once(spark):
+    clicks = spark.createDataFrame([(T0 + 1, 3), (T0 + 2, 3), (T0 + 10_000, 3)], "ts bigint, sku bigint")
+    sums = summaries.product_window_sums(summaries.product_measure_frame(clicks, "ts", "sku", {"click_ct": F.lit(1)}))
+    assert sums._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2  # one sum: in each task, then in all
+    assert sorted((r.stt, r.click_ct, r.order_ct) for r in sums.collect()) == [(text_time(0), 2, 0), (text_time(10), 1, 0)]
+
+
 def test_window_edges_and_province_rounding(spark):
     wide = spark.createDataFrame(
         [(1, 1, "P", "a", "i", "s", D("10.50"), text_time(9)), (2, 1, "P", "a", "i", "s", D("10.50"), text_time(9)),
