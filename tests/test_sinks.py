@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.sources import sinks
-from martflow.streaming.sinks import STATE_ON_DISK, side_by_side, start, write_batch
+from martflow.streaming.sinks import STATE_ON_DISK, latest_per_key, side_by_side, start, write_batch
 
 
 def test_summaries_keep_other_days(spark, tmp_path):
@@ -41,3 +41,11 @@ def test_state_on_disk_saves_only_what_a_batch_changed(spark, tmp_path):
     start(rows, "ids", lambda df, i: write_batch(df, str(tmp_path / "out"), i), str(tmp_path / "ck"), conf=STATE_ON_DISK).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
     assert list((tmp_path / "ck" / "state").rglob("*.changelog"))
+
+
+def test_latest_rows_are_sorted_only_after_they_are_dealt_out_by_key(spark):
+    rows = spark.createDataFrame([(1, "old", 0), (1, "new", 1), (None, "x", 0), (None, "y", 2), (2, "one", 0)], "id int, v string, batch int")
+    last = latest_per_key(rows, ["id"])
+    assert sorted(r.v for r in last.collect()) == ["new", "one", "y"]
+    before_shuffle = latest_per_key(rows, ["id"])._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Sort" not in before_shuffle
