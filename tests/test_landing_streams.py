@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,18 @@ def test_a_changed_row_rewrites_one_bucket(spark, run_in_steps):
     assert names == {i: "new" if i == 7 else f"t{i}" for i in range(300)}
 
 
+def test_a_batch_writes_one_file_for_each_bucket(spark, run_in_steps):
+    """Unchanged rows of a bucket are copied beside the changed ones."""
+    rows = [change(i + 1, "base_trademark", "c", {"id": i, "tm_name": f"t{i}"}) for i in range(300)]
+    renamed = [change(500 + i, "base_trademark", "u", {"id": i, "tm_name": f"new{i}"}) for i in range(100)]
+    job = lambda raw, out, checkpoint: landing.dimension_upsert_job(raw, lambda: _shop_rules(spark), _no_starts(spark), out, checkpoint)
+    out = run_in_steps([changes(spark, rows), changes(spark, renamed)], job)
+    files = [Path(f).parent for f in spark.read.parquet(f"{out}/dimensions").inputFiles()]
+    assert len(files) == len(set(files)) > 32
+    names = {int(r.id): r.tm_name for r in Outputs(spark, out).dimension("dim_base_trademark").collect()}
+    assert names == {i: f"new{i}" if i < 100 else f"t{i}" for i in range(300)}
+
+
 def test_wide_rows_take_the_values_of_their_batch(spark, run_in_steps, tmp_path):
     """A brand gets another name between two orders."""
     dims, checkpoint = str(tmp_path / "dims"), str(tmp_path / "dims-checkpoint")
