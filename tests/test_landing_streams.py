@@ -61,6 +61,22 @@ def _starts(spark):
                                  "sink_table string, id string, column_name string, value string")
 
 
+def test_lines_are_not_sorted_by_day_for_the_archive(spark, run_in_steps, monkeypatch):
+    """A task that may keep several files open need not hold its lines to sort them."""
+    write, writers = landing.logs.write_raw_archive, []
+
+    def archive(landed, path, part):
+        writers.append(int(landed.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(landed, path, part)
+
+    monkeypatch.setattr(landing.logs, "write_raw_archive", archive)
+    t = int(EPOCH.timestamp() * 1000)
+    lines = log_lines(spark, [log("a", t + i) for i in range(6)], [EPOCH + dt.timedelta(days=i % 3) for i in range(6)])
+    out = run_in_steps([lines], landing.raw_log_archive_job)
+    assert writers and min(writers) > 0
+    assert sorted(spark.read.parquet(f"{out}/archive").groupBy("dt").count().select("count").toPandas()["count"]) == [2, 2, 2]
+
+
 def test_dimension_snapshots_equal_one_batch_upsert(spark, run_in_steps):
     rename = change(5, "base_trademark", "u", {"id": 1, "tm_name": "new"})
     rows = [[rename], [change(6, "base_trademark", "u", {"id": 1, "tm_name": "newest"})], [rename, change(7, "spu_info", "c", {"id": 9, "spu_name": "x"})], []]
