@@ -200,7 +200,7 @@ def test_a_batch_writes_one_file_for_each_bucket(spark, run_in_steps):
     """Unchanged rows of a bucket are copied beside the changed ones."""
     rows = [change(i + 1, "base_trademark", "c", {"id": i, "tm_name": f"t{i}"}) for i in range(300)]
     renamed = [change(500 + i, "base_trademark", "u", {"id": i, "tm_name": f"new{i}"}) for i in range(100)]
-    job = lambda raw, out, checkpoint: landing.dimension_upsert_job(raw, lambda: _shop_rules(spark), _no_starts(spark), out, checkpoint)
+    job = lambda raw, out, checkpoint: jobs.route_changes_job(raw, lambda: _shop_rules(spark), _no_starts(spark), out, checkpoint)
     out = run_in_steps([changes(spark, rows), changes(spark, renamed)], job)
     files = [Path(f).parent for f in spark.read.parquet(f"{out}/dimensions").inputFiles()]
     assert len(files) == len(set(files)) > 32
